@@ -46,20 +46,20 @@ def tokens_sql() -> str:
     )
 
 
-def hex_digit_sum(h: Column) -> Column:
-    """Sum of the values of the hex digits in an upper-case hex string."""
-    total = F.lit(0).cast("long")
-    for d in range(1, 16):
-        ch = "0123456789ABCDEF"[d]
-        total = total + F.lit(d) * (F.length(h) - F.length(F.replace(h, F.lit(ch), F.lit(""))))
-    return total
+# For bit i, the Latin-1 characters (bytes) whose bit i is clear; deleting them with
+# translate leaves one character per byte that has the bit set.
+_CLEAR_BIT = tuple("".join(chr(v) for v in range(256) if not (v >> i) & 1) for i in range(8))
 
 
 def byte_sum_mod256(b: Column) -> Column:
-    """Sum of all bytes of a binary value modulo 256, computed from its hex text.
+    """Sum of all bytes of a binary value modulo 256.
 
-    A byte 0xHL adds 16*H + L, so the sum is 15 * (sum of high digits) + (sum of all digits).
+    The bytes are viewed as Latin-1 text (one character per byte); for each bit, a
+    ``translate`` that deletes the bytes without it counts the bytes with it, and the
+    sum is the weighted total of those counts.
     """
-    h = F.hex(b)
-    high = F.regexp_replace(h, "(.).", "$1")
-    return F.pmod(F.lit(15) * hex_digit_sum(high) + hex_digit_sum(h), F.lit(256))
+    s = F.decode(b, "ISO-8859-1")
+    total = F.lit(0).cast("long")
+    for i in range(8):
+        total = total + F.lit(1 << i) * F.length(F.translate(s, _CLEAR_BIT[i], ""))
+    return F.pmod(total, F.lit(256))

@@ -49,6 +49,11 @@ class CheckOptions:
 _LEVELS = "array<struct<c:int,d:int,n:int,seen:array<int>>>"
 
 
+def _let(value: str, var: str, body: str) -> str:
+    """Bind ``var`` to ``value`` once inside ``body`` (a one-element transform)."""
+    return f"get(transform(array({value}), {var} -> {body}), 0)"
+
+
 def _group_fold_sql(with_json: bool, with_paths: bool) -> str:
     """SQL folding a message's tokens through a stack of open repeating groups.
 
@@ -56,31 +61,35 @@ def _group_fold_sql(with_json: bool, with_paths: bool) -> str:
     seen in the current instance. The fold flags BAD_GROUP, and can also emit the JSON
     text (groups as arrays of objects) and each token's instance path.
     """
-    L = "get(a.st, x.d - 1)"
     ok_prefix = "(x.d <= size(a.st) AND slice(transform(a.st, s -> s.c), 1, x.d) = x.g)"
-    popped = "slice(a.st, x.d + 1, greatest(size(a.st) - x.d, 0))"
     head = "slice(a.st, 1, greatest(x.d - 1, 0))"
-    new_delim = f"named_struct('c', {L}.c, 'd', {L}.d, 'n', {L}.n + 1, 'seen', array(x.tag))"
-    new_member = f"named_struct('c', {L}.c, 'd', {L}.d, 'n', {L}.n, 'seen', concat({L}.seen, array(x.tag)))"
+    new_delim = "named_struct('c', l.c, 'd', l.d, 'n', l.n + 1, 'seen', array(x.tag))"
+    new_member = "named_struct('c', l.c, 'd', l.d, 'n', l.n, 'seen', concat(l.seen, array(x.tag)))"
     levels = (f"CASE WHEN x.d = 0 THEN cast(array() as {_LEVELS}) "
               f"WHEN x.dl THEN concat({head}, array({new_delim})) "
               f"ELSE concat({head}, array({new_member})) END")
-    pushed = (f"IF(x.ct, concat({levels}, array(named_struct('c', x.tag, 'd', x.cnt, 'n', 0, "
-              f"'seen', cast(array() as array<int>)))), {levels})")
+    pushed = ("IF(x.ct, concat(lv, array(named_struct('c', x.tag, 'd', x.cnt, 'n', 0, "
+              "'seen', cast(array() as array<int>)))), lv)")
     bad_now = (f"(NOT {ok_prefix} OR (a.pend IS NOT NULL AND a.pend != x.tag) "
-               f"OR exists({popped}, s -> s.n != s.d) "
-               f"OR (x.d > 0 AND NOT x.dl AND ({L}.n = 0 OR array_contains({L}.seen, x.tag))) "
-               f"OR (x.ct AND x.cnt IS NULL))")
-    close = f"array_join(transform(reverse({popped}), s -> IF(s.n > 0, '}}]', ']')), '')"
+               "OR exists(pop, s -> s.n != s.d) "
+               "OR (x.d > 0 AND NOT x.dl AND (l.n = 0 OR array_contains(l.seen, x.tag))) "
+               "OR (x.ct AND x.cnt IS NULL))")
     is_open = "(x.dl AND x.d > 0)"
-    opener = f"IF({is_open}, IF({L}.n = 0, '{{', '}},{{'), '')"
-    nc_before = f"IF({is_open}, false, a.nc OR size({popped}) > 0)"
-    field = f"concat(IF({nc_before}, ',', ''), x.k, ':', IF(x.ct, '[', x.v))"
-    js = f"concat(a.js, {close}, {opener}, {field})" if with_json else "a.js"
-    pp = f"concat(a.pp, array(transform({levels}, s -> s.n)))" if with_paths else "a.pp"
+    if with_json:
+        close = "array_join(transform(reverse(pop), s -> IF(s.n > 0, '}]', ']')), '')"
+        opener = f"IF({is_open}, IF(l.n = 0, '{{', '}},{{'), '')"
+        nc_before = f"IF({is_open}, false, a.nc OR size(pop) > 0)"
+        field = f"concat(IF({nc_before}, ',', ''), x.k, ':', IF(x.ct, '[', x.v))"
+        js = f"concat(a.js, {close}, {opener}, {field})"
+    else:
+        js = "a.js"
+    pp = "concat(a.pp, array(transform(lv, s -> s.n)))" if with_paths else "a.pp"
     step = (f"named_struct('st', {pushed}, 'bad', {bad_now}, "
             f"'pend', IF(x.ct AND x.cnt > 0, x.delim, cast(null as int)), "
             f"'js', {js}, 'nc', NOT x.ct, 'pp', {pp})")
+    step = _let(levels, "lv", step)
+    step = _let("slice(a.st, x.d + 1, greatest(size(a.st) - x.d, 0))", "pop", step)
+    step = _let("get(a.st, x.d - 1)", "l", step)
     init = (f"named_struct('st', cast(array() as {_LEVELS}), 'bad', false, 'pend', cast(null as int), "
             f"'js', '{{', 'nc', false, 'pp', cast(array() as array<array<int>>))")
     finish = ("named_struct('bad', a.bad OR a.pend IS NOT NULL OR exists(a.st, s -> s.n != s.d), "
@@ -136,7 +145,7 @@ def _framing(df: DataFrame, opts: CheckOptions) -> DataFrame:
 
 
 def _layout_entry(attr: str) -> str:
-    return f"element_at(layout, coalesce(x.tag, -1)).{attr}"
+    return f"x.e.{attr}"
 
 
 def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(), *,
@@ -154,13 +163,17 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     df = df.join(layouts, (df.dictKey == layouts.dictKey) & (F.col("_msgType") == F.col("_lmsg")), "left") \
         .drop(layouts.dictKey).drop("_lmsg")
     df = df.withColumn("_vm", F.col("_parsed") & ~F.coalesce(F.col("_begin") == F.col("beginString"), F.lit(False)))
-    df = df.withColumn("_tk", F.when(F.col("_parsed"), _c(
+    df = df.withColumn("_tk0", F.when(F.col("_parsed"), _c(
         "transform(_toks, t -> named_struct('tag', try_cast(substring_index(t, '=', 1) as int), "
         "'val', substr(t, instr(t, '=') + 1)))")))
+    # One layout lookup per token; later checks read x.e.
+    df = df.withColumn("_tk", _c(
+        "transform(_tk0, x -> named_struct('tag', x.tag, 'val', x.val, "
+        "'e', element_at(layout, coalesce(x.tag, -1))))"))
     df = df.withColumn("_tags", _c("transform(_tk, x -> x.tag)"))
     df = df.withColumn("_umt", F.col("layout").isNull())
     df = df.withColumn("_ut", _c(
-        "exists(_tk, x -> x.tag IS NULL OR (x.tag != 10 AND NOT map_contains_key(layout, x.tag)))")
+        "exists(_tk, x -> x.tag IS NULL OR (x.tag != 10 AND x.e IS NULL))")
         if opts.unknown_tags else F.lit(False))
     df = df.withColumn("_top", _c(
         f"transform(filter(_tk, x -> coalesce(size({_layout_entry('gp')}) = 0, false)), x -> x.tag)"))
@@ -172,7 +185,9 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     before_group = F.col("_parsed") & ~(F.col("_vm") | F.col("_badLen") | F.col("_badSum") | F.col("_umt")
                                          | F.col("_ut") | F.col("_dup") | F.col("_mr"))
     df = df.withColumn("_clean", F.coalesce(before_group, F.lit(False)))
-    fold_needed = F.col("_clean") & (F.col("_groupish") | F.lit(with_paths))
+    distinct_keys = F.size(F.array_distinct("_keys")) == F.size("_keys")
+    df = df.withColumn("_foldNeeded", F.col("_clean") & (F.col("_groupish") | ~distinct_keys | F.lit(with_paths)))
+    fold_needed = F.col("_foldNeeded")
     gtok = (
         "transform(_tk, (x, i) -> named_struct('tag', x.tag, 'k', get(__jk, i), 'v', get(__jv, i), "
         f"'g', coalesce({_layout_entry('gp')}, cast(array() as array<int>)), "
@@ -201,19 +216,10 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     df = df.withColumn("reason", reason)
     if with_json:
         simple = F.to_json(F.map_from_arrays(F.col("_keys"), _c("transform(_tk, x -> x.val)")))
-        distinct_keys = F.size(F.array_distinct("_keys")) == F.size("_keys")
         df = df.withColumn("jsonData", F.when(
             F.col("reason").isNull(),
-            F.when(F.col("_fold").isNotNull(), F.col("_fold.json"))
-            .when(~F.col("_groupish") & distinct_keys, simple)
+            F.when(F.col("_fold").isNotNull(), F.col("_fold.json")).otherwise(simple)
         ))
-        # Rare leftover: repeated keys outside groups in lenient mode go through the fold too.
-        df = df.withColumn("jsonData", F.when(
-            F.col("reason").isNull() & F.col("jsonData").isNull(),
-            _c(_group_fold_sql(True, False).replace("__gtok", "(" + gtok.replace(
-                "get(_jk, i)", f"get({json_quoted_sql('_keys')}, i)").replace(
-                "get(_jv, i)", f"get({json_quoted_sql('transform(_tk, x -> x.val)')}, i)") + ")")).getField("json"),
-        ).otherwise(F.col("jsonData")))
     if with_paths:
         df = df.withColumn("_paths", F.col("_fold.paths"))
     return df

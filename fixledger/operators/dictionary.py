@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fixledger.session import checkpointed
 from fixledger.sources.dictionaries import dictionary_elements
 
 # Component references deeper than this are treated as a cycle and dropped.
@@ -27,7 +28,7 @@ class Dictionaries:
 
     def __init__(self, dictionaries: DataFrame):
         self.source = dictionaries
-        self.elements = dictionary_elements(dictionaries).persist()
+        self.elements = checkpointed(dictionary_elements(dictionaries))
         self._fields = None
         self._layout_parts = None
 
@@ -159,7 +160,7 @@ class Dictionaries:
             F.lit(None).cast("int").alias("delim"))
         frame = frame.unionByName(tag10)
         body = res.where(F.col("root") == "body").drop("root").withColumn("section", F.lit("body"))
-        self._layout_parts = (frame.persist(), body.persist())
+        self._layout_parts = (checkpointed(frame), checkpointed(body))
         return self._layout_parts
 
     def message_layouts(self) -> DataFrame:
@@ -241,12 +242,12 @@ class DecodePlan:
         names = files.join(dicts.fields().where(F.col("tag").isNotNull()), "dictPath")
         w = Window.partitionBy("dictKey", "tag").orderBy("rank", "ord")
         names = names.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-        self.names_long = names.select("dictKey", "tag", "name")
+        self.names_long = checkpointed(names.select("dictKey", "tag", "name"))
         name_maps = names.groupBy("dictKey").agg(
             F.map_from_entries(F.collect_list(F.struct("tag", "name"))).alias("names"))
-        self.versions = versions.join(name_maps, "dictKey", "left").select(
+        self.versions = checkpointed(versions.join(name_maps, "dictKey", "left").select(
             "dictKey", "beginString", "transportUsable",
-            F.coalesce("names", F.create_map().cast("map<int,string>")).alias("names"))
+            F.coalesce("names", F.create_map().cast("map<int,string>")).alias("names")))
 
         msgs = files.join(dicts.message_types(), "dictPath")
         wm = Window.partitionBy("dictKey", "msgType").orderBy("rank")
@@ -261,8 +262,8 @@ class DecodePlan:
         wl = Window.partitionBy("dictKey", "msgType", "tag").orderBy(order, "sk")
         rows = rows.withColumn("_r", F.row_number().over(wl)).where("_r = 1")
         rows = rows.join(self.names_long, ["dictKey", "tag"], "left")
-        self.layout_long = rows.select("dictKey", "msgType", "tag", "section", "req", "groupPath",
-                                       "isCounter", "isDelimiter", "delim", "name", "sk")
+        self.layout_long = checkpointed(rows.select("dictKey", "msgType", "tag", "section", "req", "groupPath",
+                                       "isCounter", "isDelimiter", "delim", "name", "sk"))
         entry = F.struct(
             F.coalesce("name", F.col("tag").cast("string")).alias("name"), F.col("req").alias("req"),
             F.col("groupPath").alias("gp"), F.col("isCounter").alias("ctr"),
@@ -271,4 +272,4 @@ class DecodePlan:
             F.map_from_entries(F.collect_list(F.struct("tag", entry))).alias("layout"),
             F.array_sort(F.collect_list(F.when(F.col("req"), F.col("tag")))).alias("reqTags"),
         )
-        self.layouts = layouts.join(msgs.select("dictKey", "msgType", "msgName"), ["dictKey", "msgType"])
+        self.layouts = checkpointed(layouts.join(msgs.select("dictKey", "msgType", "msgName"), ["dictKey", "msgType"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,31 @@ def shared_scratch(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint into ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
 
-    Used where a plan is read by several actions and must give identical rows each time,
-    even when executors are lost between the actions.
+    Only a local-mode session without that setting gets a fresh folder of its own; on a
+    cluster the setting must name shared storage.
     """
-    spark = df.sparkSession
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        root = tempfile.mkdtemp(prefix="fixledger-checkpoint-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut lineage by a reliable checkpoint into the session's checkpoint folder.
+
+    Used for small derived tables (dictionary layouts) that many message jobs join, so
+    their plans stay short, and where several actions must see identical rows even
+    when executors are lost between them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
