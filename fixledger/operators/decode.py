@@ -158,10 +158,10 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     df = _framing(tokenize(df), opts)
     versions = broadcast_if_small(plan.versions)
     layouts = broadcast_if_small(plan.layouts.select(
-        "dictKey", F.col("msgType").alias("_lmsg"), "layout", "reqTags", "msgName"))
+        F.col("dictKey").alias("_ldict"), F.col("msgType").alias("_lmsg"), "layout", "reqTags", "msgName"))
     df = df.join(versions, "dictKey", "left")
-    df = df.join(layouts, (df.dictKey == layouts.dictKey) & (F.col("_msgType") == F.col("_lmsg")), "left") \
-        .drop(layouts.dictKey).drop("_lmsg")
+    df = df.join(layouts, (F.col("dictKey") == F.col("_ldict")) & (F.col("_msgType") == F.col("_lmsg")), "left") \
+        .drop("_ldict", "_lmsg")
     df = df.withColumn("_vm", F.col("_parsed") & ~F.coalesce(F.col("_begin") == F.col("beginString"), F.lit(False)))
     df = df.withColumn("_tk0", F.when(F.col("_parsed"), _c(
         "transform(_toks, t -> named_struct('tag', try_cast(substring_index(t, '=', 1) as int), "
