@@ -186,7 +186,7 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
                                          | F.col("_ut") | F.col("_dup") | F.col("_mr"))
     df = df.withColumn("_clean", F.coalesce(before_group, F.lit(False)))
     distinct_keys = F.size(F.array_distinct("_keys")) == F.size("_keys")
-    df = df.withColumn("_foldNeeded", F.col("_clean") & (F.col("_groupish") | ~distinct_keys | F.lit(with_paths)))
+    df = df.withColumn("_foldNeeded", F.col("_clean") & (F.col("_groupish") | ~distinct_keys))
     fold_needed = F.col("_foldNeeded")
     gtok = (
         "transform(_tk, (x, i) -> named_struct('tag', x.tag, 'k', get(__jk, i), 'v', get(__jv, i), "
@@ -221,7 +221,9 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
             F.when(F.col("_fold").isNotNull(), F.col("_fold.json")).otherwise(simple)
         ))
     if with_paths:
-        df = df.withColumn("_paths", F.col("_fold.paths"))
+        # Messages without groups: every field sits outside any group.
+        df = df.withColumn("_paths", F.coalesce(F.col("_fold.paths"), _c(
+            "transform(_tk, x -> cast(array() as array<int>))")))
     return df
 
 

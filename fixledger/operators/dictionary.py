@@ -31,6 +31,23 @@ class Dictionaries:
         self.elements = checkpointed(dictionary_elements(dictionaries))
         self._fields = None
         self._layout_parts = None
+        self._plans: dict[tuple[tuple[str, ...], ...], DecodePlan] = {}
+
+    def plan_for(self, combos: list[tuple[str, ...]]) -> "DecodePlan":
+        """Decode plan for dictionary combinations (transport path first), built once each.
+
+        The key of a combination is its paths joined by '|'.
+        """
+        key = tuple(sorted(set(tuple(c) for c in combos)))
+        if key not in self._plans:
+            parts = []
+            for combo in key:
+                for rank, path in enumerate(combo):
+                    parts.append(self.source.where(F.col("dict_path") == path).select(
+                        F.lit("|".join(combo)).alias("dictKey"), F.col("dict_path").alias("dictPath"),
+                        F.lit(rank).alias("rank")))
+            self._plans[key] = DecodePlan(self, reduce(DataFrame.unionByName, parts))
+        return self._plans[key]
 
     # ----- per-file facts -------------------------------------------------------------
     def files(self) -> DataFrame:

@@ -25,17 +25,25 @@ def dict_files_for(validated: DataFrame, profile_ids: list[int] | None = None) -
     return transport.unionByName(app).distinct()
 
 
+_DICTIONARIES: dict[tuple[str, str], Dictionaries] = {}
+
+
 class LandingContext:
     """Profiles, dictionaries and message rows of one landing area."""
 
-    def __init__(self, spark: SparkSession, tables: LandingTables):
+    def __init__(self, spark: SparkSession, tables: LandingTables, dictionaries: Dictionaries | None = None):
         self.spark = spark
         self.tables = tables
-        self.dictionaries = Dictionaries(tables.dictionaries)
+        self.dictionaries = dictionaries or Dictionaries(tables.dictionaries)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "LandingContext":
-        return cls(spark, read_landing(spark, folder))
+        """Open a landing folder; its dictionary tables are built once per Spark application."""
+        tables = read_landing(spark, folder)
+        key = (spark.sparkContext.applicationId, folder)
+        if key not in _DICTIONARIES:
+            _DICTIONARIES[key] = Dictionaries(tables.dictionaries)
+        return cls(spark, tables, _DICTIONARIES[key])
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -78,15 +86,7 @@ class LandingContext:
         raise KeyError(exchange)
 
     def plan(self, profiles: list[Profile]) -> DecodePlan:
-        ids = [p.profile_id for p in profiles]
-        return self.dictionaries.decode_plan(dict_files_for(self.validated, ids))
-
-    def plan_for_paths(self, key: str, paths: list[str]) -> DecodePlan:
-        """Plan for an explicit dictionary combination, e.g. a candidate or replacement file."""
-        rows = [(key, path, rank) for rank, path in enumerate(paths)]
-        files = self.tables.dictionaries.select(F.col("dict_path").alias("dictPath")).distinct()
-        want = self.spark.createDataFrame(rows, "dictKey string, dictPath string, rank int")
-        return self.dictionaries.decode_plan(want.join(files, "dictPath", "left").select("dictKey", "dictPath", "rank"))
+        return self.dictionaries.plan_for([p.dictionary_paths for p in profiles])
 
     def rows(self, profiles: list[Profile], *, row_numbers: bool = False) -> DataFrame:
         df = message_rows(self.tables.files, self.tables.lines, profiles)

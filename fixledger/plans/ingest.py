@@ -37,13 +37,7 @@ SUMMARY_SCHEMA = "exchange string, totalCount bigint, successCount bigint, quara
 def profile_plan(spark: SparkSession, dicts: Dictionaries, profile: Profile,
                  paths: list[str] | None = None) -> DecodePlan:
     """Decode plan for one profile, or for an explicit list of dictionary paths."""
-    files = paths or list(profile.dictionary_paths)
-    key = "|".join(files)
-    known = dicts.source.select(F.col("dict_path").alias("dictPath"))
-    want = known.where(F.col("dictPath").isin(files)).select(
-        F.lit(key).alias("dictKey"), "dictPath",
-        F.array_position(F.array(*[F.lit(p) for p in files]), F.col("dictPath")).cast("int").alias("rank"))
-    return dicts.decode_plan(want.select("dictKey", "dictPath", (F.col("rank") - 1).alias("rank")))
+    return dicts.plan_for([tuple(paths or profile.dictionary_paths)])
 
 
 def check_dictionaries(dicts: Dictionaries, profile: Profile) -> None:

@@ -325,9 +325,7 @@ def pick_dictionary(spark: SparkSession, folder: str, exchange: str | None = Non
     usable = ctx.usable_profiles()
     profile = ctx.exchange_profile(exchange) if exchange else usable[0]
     paths = candidates or sorted(ctx.known_dictionaries)
-    plan = ctx.dictionaries.decode_plan(
-        ctx.tables.dictionaries.where(F.col("dict_path").isin(paths)).select(
-            F.col("dict_path").alias("dictKey"), F.col("dict_path").alias("dictPath"), F.lit(0).alias("rank")))
+    plan = ctx.dictionaries.plan_for([(p,) for p in paths])
     rows = ctx.rows([profile]).drop("dictKey")
     cand = ctx.tables.dictionaries.where(F.col("dict_path").isin(paths)).select(
         F.col("dict_path").alias("dictKey"))

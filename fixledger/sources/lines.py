@@ -57,6 +57,18 @@ def csv_field(value: Column, index: Column, max_index: int) -> Column:
     return F.when(field == QUOTED_EMPTY, F.lit("")).otherwise(field)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its input has fewer splits than the cluster has.
+
+    Decoding costs far more per row than reading, so a few unsplittable input files would
+    otherwise leave most cores idle. Inputs with enough splits are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def message_rows(files: DataFrame, lines: DataFrame, profiles: list[Profile]) -> DataFrame:
     """Message rows of every given profile.
 
@@ -65,7 +77,7 @@ def message_rows(files: DataFrame, lines: DataFrame, profiles: list[Profile]) ->
     to one profile at most.
     """
     chosen = broadcast_if_small(profile_files(files, profiles))
-    rows = lines.select("line_id", "file_id", "line_no", "value").join(chosen, "file_id")
+    rows = spread(lines.select("line_id", "file_id", "line_no", "value")).join(chosen, "file_id")
     csv_profiles = [p for p in profiles if p.is_csv]
     if csv_profiles:
         max_index = max(p.csv_index for p in csv_profiles)
