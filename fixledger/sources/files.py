@@ -28,7 +28,7 @@ def _logical_path(uri, strip_prefix: str | None):
 
 def read_lines(spark: SparkSession, path: str, *, glob: str | None = None, encoding: str = "UTF-8",
                strip_prefix: str | None = None) -> DataFrame:
-    """Lines of every file under ``path`` (a folder or glob) as (filePath, value, _split, _id).
+    """Lines of every file under ``path`` (a folder or glob) as (filePath, _split, value).
 
     Bytes are decoded in ``encoding``; LF and CRLF terminators are both removed.
     """
@@ -42,17 +42,17 @@ def read_lines(spark: SparkSession, path: str, *, glob: str | None = None, encod
         _logical_path(F.col("_metadata.file_path"), strip_prefix).alias("filePath"),
         F.col("_metadata.file_block_start").alias("_split"),
         value.alias("value"),
-        F.monotonically_increasing_id().alias("_id"),
     )
 
 
 def number_by_split(df: DataFrame, out: str = "rowNumber") -> DataFrame:
-    """Number rows 1..n per file in read order from (filePath, _split, _id); drops the helpers.
+    """Number rows 1..n per file in read order from (filePath, _split); drops the helpers.
 
-    Ids from ``monotonically_increasing_id`` rise within a task, and a task reads a split
-    from start to end, so (id - first id of the split) is the position within the split.
+    Must be applied in the scan's own stage (filters allowed, no shuffle before it). Ids
+    from ``monotonically_increasing_id`` rise within a task, and a task reads a split from
+    start to end, so (id - first id of the split) is the position within the split.
     """
-    df = df.persist()
+    df = df.withColumn("_id", F.monotonically_increasing_id()).persist()
     sizes = df.groupBy("filePath", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("filePath").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
@@ -61,9 +61,19 @@ def number_by_split(df: DataFrame, out: str = "rowNumber") -> DataFrame:
         "_split", "_id", "_first", "_offset")
 
 
-def number_lines(spark: SparkSession, path: str, *, strip_prefix: str | None = None) -> DataFrame:
-    """Every line of every file under ``path`` with its 1-based number: filePath, rowNumber, value."""
-    return number_by_split(read_lines(spark, path, strip_prefix=strip_prefix)).select("filePath", "rowNumber", "value")
+def number_lines(spark: SparkSession, path: str, *, strip_prefix: str | None = None,
+                 charsets: DataFrame | None = None) -> DataFrame:
+    """Every line of every file under ``path`` with its 1-based number: filePath, rowNumber, value.
+
+    ``charsets`` (filePath, charset) names each file's encoding; files not listed are UTF-8.
+    """
+    numbered = number_by_split(read_lines(spark, path, strip_prefix=strip_prefix))
+    if charsets is not None:
+        numbered = numbered.join(broadcast_if_small(charsets.select("filePath", "charset")), "filePath", "left")
+        numbered = numbered.withColumn("value", F.when(
+            F.col("charset").isNull() | F.upper("charset").isin("UTF-8", "UTF8"), F.col("value"))
+            .otherwise(F.expr("decode(cast(value as binary), charset)")))
+    return numbered.select("filePath", "rowNumber", "value")
 
 
 def scan_text(spark: SparkSession, path: str, *, glob: str | None = None, encoding: str = "UTF-8",

@@ -42,7 +42,6 @@ def _source_rows(batch: DataFrame, profile: Profile) -> DataFrame:
     lines = batch
     if profile.is_csv:
         lines = lines.where(F.col("value") != "")
-    lines = lines.withColumn("_id", F.monotonically_increasing_id())
     rows = number_by_split(lines)
     msg = csv_field(F.col("value"), F.lit(profile.csv_index), profile.csv_index) if profile.is_csv \
         else F.col("value")
