@@ -401,3 +401,45 @@ def colliding_file_names(spark: SparkSession, folder: str) -> DataFrame:
         "exchange", "fileName").distinct().withColumn("differs", F.lit(True))
     return groups.join(diffs, ["exchange", "fileName"], "left").select(
         "exchange", "fileName", "pathCount", "paths", F.coalesce(~F.col("differs"), F.lit(True)).alias("identical"))
+
+
+# ----- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+# Files each valid profile selects: folder glob on the path, name glob on the last segment.
+_PROFILE_FILES_SQL = r"""
+WITH p AS (
+  SELECT profile_id, upper(trim(exchange_name)) AS exchange, lower(trim(source_format)) AS fmt,
+         '^' || replace(rtrim(trim(source_path), '/'), '*', '[^/]*') || '/[^/]+$' AS folder_re,
+         '^' || replace(replace(replace(trim(file_glob), '.', '\.'), '*', '.*'), '?', '.') || '$' AS name_re
+  FROM fix_profiles
+  WHERE coalesce(trim(exchange_name), '') <> '' AND coalesce(trim(transport_dict_path), '') <> ''
+    AND coalesce(trim(source_path), '') <> '' AND coalesce(trim(target_table), '') <> ''
+    AND coalesce(trim(quarantine_table), '') <> ''
+    AND NOT (dictionary_mode = 'dual' AND coalesce(trim(application_dict_path), '') = '')
+)
+SELECT p.profile_id, p.exchange, p.fmt, f.*
+FROM p JOIN landed_files f
+  ON regexp_matches(f.file_path, p.folder_re)
+ AND regexp_matches(regexp_extract(f.file_path, '([^/]*)$', 1), p.name_re)
+"""
+
+# Raw source rows per valid venue: every text line, CSV lines that are not empty.
+INGEST_COUNT_SQL = f"""
+WITH pf AS ({_PROFILE_FILES_SQL})
+SELECT pf.exchange, CAST(count(l.line_id) AS BIGINT) AS ingestedCount
+FROM pf LEFT JOIN log_lines l ON l.file_id = pf.file_id AND (pf.fmt <> 'csv' OR l.value <> '')
+GROUP BY pf.exchange
+"""
+
+# Files each valid profile reads, with size in lines and lateness of the landing folder.
+PROFILE_FILES_SQL = f"""
+WITH pf AS ({_PROFILE_FILES_SQL}),
+n AS (SELECT file_id, count(*) AS c FROM log_lines GROUP BY file_id)
+SELECT pf.profile_id, pf.file_path AS filePath,
+       replace(regexp_extract(pf.file_path, '([^/]*)$', 1), ' ', '%20') AS fileName,
+       pf.landed_at AS landedAt, CAST(coalesce(n.c, 0) AS BIGINT) AS lineCount,
+       date_diff('day', try_strptime(nullif(regexp_extract(regexp_extract(pf.file_path, '([^/]*)$', 1),
+                 '(^|[^0-9])([0-9]{{8}})([^0-9]|$)', 2), ''), '%Y%m%d'),
+                 try_strptime(regexp_extract(pf.file_path, '([^/]*)/[^/]*$', 1), '%Y-%m-%d')) > 1 AS late
+FROM pf LEFT JOIN n ON n.file_id = pf.file_id
+"""
