@@ -403,7 +403,7 @@ def colliding_file_names(spark: SparkSession, folder: str) -> DataFrame:
         "exchange", "fileName", "pathCount", "paths", F.coalesce(~F.col("differs"), F.lit(True)).alias("identical"))
 
 
-# ----- reference SQL (DuckDB, tables registered as views under their names) --------------------
+# ----- expected results as DuckDB SQL (tables registered as views under their names) -----------
 
 # Files each valid profile selects: folder glob on the path, name glob on the last segment.
 _PROFILE_FILES_SQL = r"""

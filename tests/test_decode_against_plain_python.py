@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixledger.operators.decode import CheckOptions
 from fixledger.plans.context import LandingContext
 
-from fix_reference import check
+from plain_checker import check
 
 
 def _layouts(plan):

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run in DuckDB over the same Parquet tables."""
+"""Jobs compared with DuckDB SQL stating their expected results over the same Parquet tables."""
 
 from collections import Counter
 
