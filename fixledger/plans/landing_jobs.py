@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +118,10 @@ def decode_lenient(spark: SparkSession, folder: str) -> DataFrame:
 def explode_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per field of every parseable message, named from the dictionary."""
     c = _classified(spark, folder).where(~F.coalesce(F.col("reason").isin(*UNPARSEABLE), F.lit(False)))
-    ex = c.select("line_id", "names", F.posexplode("_tk0").alias("p", "t"))
+    # Materialise the narrow per-message columns first, so the explode does not carry the
+    # per-message check expressions into every field row.
+    base = c.select("line_id", "names", "_tk0").persist(StorageLevel.MEMORY_AND_DISK)
+    ex = base.select("line_id", "names", F.posexplode("_tk0").alias("p", "t"))
     return ex.select(
         "line_id", (F.col("p") + 1).cast("int").alias("pos"), F.col("t.tag").alias("tag"),
         F.col("t.val").alias("value"), F.element_at("names", F.col("t.tag")).alias("name"))
@@ -126,7 +130,9 @@ def explode_fields(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Instance path of every field of every decoded message, outermost group first."""
     c = _classified(spark, folder, with_paths=True).where(F.col("reason").isNull())
-    ex = c.select("line_id", F.posexplode(F.arrays_zip(F.col("_tk0").alias("t"), F.col("_paths").alias("p"))))
+    base = c.select("line_id", F.arrays_zip(F.col("_tk0").alias("t"), F.col("_paths").alias("p")).alias("z")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    ex = base.select("line_id", F.posexplode("z"))
     return ex.select("line_id", (F.col("pos") + 1).cast("int").alias("pos"),
                      F.col("col.t.tag").alias("tag"), F.col("col.p").alias("instancePath"))
 
