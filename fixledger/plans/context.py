@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,10 @@ class LandingContext:
 
     def rows(self, profiles: list[Profile], *, row_numbers: bool = False) -> DataFrame:
         df = message_rows(self.tables.files, self.tables.lines, profiles)
-        return rank_within_file(df) if row_numbers else df
+        if not row_numbers:
+            return df
+        # Rank first and keep the ranked rows, so the decode runs on them once.
+        return rank_within_file(df).persist(StorageLevel.MEMORY_AND_DISK)
 
     def classified(self, profiles: list[Profile], opts: CheckOptions = CheckOptions(), *,
                    with_json: bool = False, with_paths: bool = False, row_numbers: bool = False,
