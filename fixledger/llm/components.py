@@ -1,0 +1,28 @@
+"""Connected components of a graph that is spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fixledger.llm.stored import stored
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component``: the smallest node that each of ``nodes`` can reach over ``edges`` (``a, b``).
+
+    In each round every component joins its smallest neighbour, and that one's choice is
+    followed too, so long chains shrink fast. Rounds end when no edge leaves a component.
+    """
+    labels = nodes.select("node", F.col("node").alias("component")).distinct()
+    both = edges.select("a", "b").union(edges.select("b", "a"))
+    while True:
+        left, right = labels.toDF("a", "from"), labels.toDF("b", "to")
+        moves = stored(both.join(left, "a").join(right, "b").where(F.col("to") < F.col("from"))
+                       .groupBy("from").agg(F.min("to").alias("to")), "component-moves")
+        if moves.isEmpty():
+            return labels
+        further = moves.toDF("to", "beyond")
+        moves = moves.join(further, "to", "left").select(F.col("from").alias("component"), F.coalesce("beyond", "to").alias("to"))
+        labels = stored(labels.join(moves, "component", "left").select("node", F.coalesce("to", "component").alias("component")),
+                        "components")
