@@ -54,10 +54,20 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.chunks: dict[str, tuple[str, np.ndarray, str] | None] = {}
         self.words: dict[str, tuple[int, ...]] = {"": ()}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.chars = 0
 
     def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.words]
+        if len(self.words) > KEPT_WORDS // 2:  # words that are met again move on to the new half
+            self.words, self.older = {"": ()}, self.words
+        new = []
+        for word in words:
+            if word not in self.words:
+                if word in self.older:
+                    self.words[word] = self.older[word]
+                else:
+                    new.append(word)
         for at in range(0, len(new), 20_000):  # many words in one call, told apart by where their tokens start
             part = new[at : at + 20_000]
             coded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
@@ -72,8 +82,6 @@ class ChunkEncoder:
         """Token ids of each text, the same as encoding the whole text at once."""
         if self.chars > KEPT_CHUNK_CHARS:
             self.chunks, self.chars = {}, 0
-        if len(self.words) > KEPT_WORDS:
-            self.words = {"": ()}
         cuts = [cut(t.replace("\n", " ")) for t in texts]
         new = {c: c.split(" ") for chunks in cuts for c in chunks if c not in self.chunks}
         edges, found = [], set()
@@ -103,6 +111,13 @@ class ChunkEncoder:
         return coded
 
 
+    def decode(self, ids: list[int]) -> str:
+        """The tokenizer's own decoding, special tokens included; without a decoder that is the tokens' names."""
+        if self.tokenizer.decoder is None:
+            return " ".join(map(self.names.__getitem__, ids))
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
+
+
 @lru_cache(1)
 def _encoder(definition: str) -> ChunkEncoder:
     """The worker process's encoder, kept from task to task."""
@@ -133,7 +148,6 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        decoded = encoder.tokenizer.decode_batch
         for batch in batches:
             ids = iter(batch.column("doc_id"))
             for texts in _steps([t or "" for t in batch.column("text").to_pylist()]):
@@ -142,7 +156,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([i.as_py() for i in islice(ids, len(texts))], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded), pa.int32())),
-                    pa.array(decoded([c.tolist() for c in coded], skip_special_tokens=False), pa.string()),
+                    pa.array([encoder.decode(c.tolist()) for c in coded], pa.string()),
                 ], ["doc_id", "token_ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>, decoded string")
