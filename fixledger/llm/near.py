@@ -7,8 +7,8 @@ an inverted list, which keeps frequent shingles from making long lists. Two docu
 similarity of 0.8 share a given list with a chance of one half, and miss all of them with one
 of about 1e-10.
 
-Documents in one list are not compared all with all. First each is compared with one member
-per list, which joins most of every group. Only documents that are still in different
+Documents in one list are not compared all with all. First each is compared with two members
+of the list, which joins most of every group. Only documents that are still in different
 components after that are compared pair by pair.
 """
 
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from fixledger.llm.components import components
 from fixledger.llm.stored import stored
 from fixledger.llm.words import mix, shingle_set, word_hashes
+from fixledger.session import broadcast_if_small
 
 #: Parts of the hash range, and values retained from each.
 BANDS, RETAINED = 32, 3
-#: Rounds in which each document meets one member of each of its lists.
-PIVOT_ROUNDS = 2
+#: Similar documents share half of their lists; fewer than one in so many happens once in ten million links.
+LISTS_PER_COMMON = 12
 
 
 def _retained(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +81,20 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(run, "node long, sketch array<long>, shingles array<long>")
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether the sets of two sides are similar: first by their sketches, then in full."""
-    def shared(column):
-        return F.size(F.array_intersect(f"{a}.{column}", f"{b}.{column}"))
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``) whose sets are similar: sketches rule most others out, full sets decide."""
+    def joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        one, two = (sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}")) for side in "ab")
+        return (pairs.join(one, "a").join(two, "b")
+                .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"),
+                        F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b")))
 
-    estimate = 100 * shared("sketch") >= (percent - 30) * F.least(F.size(f"{a}.sketch"), F.size(f"{b}.sketch"))
-    exact = 100 * shared("shingles") >= percent * (F.size(f"{a}.shingles") + F.size(f"{b}.shingles") - shared("shingles"))
-    return F.when(estimate, exact).otherwise(False)
+    likely = stored(joined(pairs, sets, "sketch").where(100 * F.col("shared") >= (percent - 30) * F.least("size_a", "size_b"))
+                    .select("a", "b"), "likely-links")
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    exact = joined(likely, sets.join(broadcast_if_small(nodes), "node", "left_semi"), "shingles")
+    return stored(exact.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared")))
+                  .select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -96,49 +103,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents are linked where their sets of ``words``-word shingles have a Jaccard similarity
     of at least ``percent`` hundredths. ``component_id`` is the smallest ``doc_id`` that links
     lead to, and the document with that id is ``kept``. A text with fewer words is one shingle;
-    one that is null or has no words is linked with nothing. Other columns play no part.
+    one that is null or has no words is linked with nothing. Rows that share a ``doc_id`` are
+    one document, linked through each of its texts. Other columns play no part.
     """
     found = stored(_list_keys(docs, words), "shingle-keys")
     nodes = stored(found.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "shingle-sets")
     members = (found.select("digest", "doc_id", "n_shingles", "keys").join(nodes, "digest").where("doc_id = node")
-               .dropDuplicates(["node"]).select("node", "n_shingles", "keys"))
+               .select("node", "n_shingles", "keys").distinct())
     lists = members.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = lists.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     lists = stored(lists.join(shared, "key"), "inverted-lists")
     candidates = lists.select("node").distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(candidates, "node").dropDuplicates(["node"])
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(candidates), "node")
     sets = stored(_full_sets(texts, words), "candidate-sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        one, two = sets.select(F.col("node").alias("a"), F.struct("sketch", "shingles").alias("one")), sets.select(
-            F.col("node").alias("b"), F.struct("sketch", "shingles").alias("two"))
-        return stored(pairs.join(one, "a").join(two, "b").where(_alike("one", "two", percent)).select("a", "b"), "links")
-
     def of_like_size(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    labels = lists.select("node", F.col("node").alias("component")).distinct()
-    links = None
-    for turn in range(PIVOT_ROUNDS):
-        labelled = lists.join(labels, "node")
-        chosen = labelled.groupBy("key").agg(F.min_by(
-            F.struct("node", "n_shingles", "component"), F.xxhash64("node", "key", F.lit(turn))).alias("pivot"))
-        pairs = (labelled.join(chosen, "key")
-                 .where((F.col("component") != F.col("pivot.component")) & of_like_size(F.col("n_shingles"), F.col("pivot.n_shingles")))
-                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
-        new = confirmed(pairs)
-        links = new if links is None else links.union(new)
-        labels = components(candidates, links)
+    member, by_hash = F.struct("node", "n_shingles"), F.xxhash64("node", "key")
+    pivots = lists.groupBy("key").agg(F.array(F.min_by(member, by_hash), F.max_by(member, by_hash)).alias("pivots"))
+    met = (lists.join(pivots, "key").withColumn("pivot", F.explode("pivots"))
+           .where((F.col("node") != F.col("pivot.node")) & of_like_size(F.col("n_shingles"), F.col("pivot.n_shingles")))
+           .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+    links = _confirmed(met, sets, percent)
+    labels = components(candidates, links)
 
     grouped = (lists.join(labels, "node").groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_list("key")).alias("keys")))
     grouped = stored(grouped, "labelled-lists")
+    common = F.array_intersect("one.keys", "two.keys")
     one = grouped.withColumn("key", F.explode("keys")).alias("one")
     two = grouped.withColumn("key", F.explode("keys")).alias("two")
     apart = one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.node") < F.col("two.node"))
                      & (F.col("one.component") != F.col("two.component"))
                      & of_like_size(F.col("one.n_shingles"), F.col("two.n_shingles"))
-                     & (F.array_min(F.array_intersect("one.keys", "two.keys")) == F.col("one.key")))
-    links = links.union(confirmed(apart.select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))))
+                     & (LISTS_PER_COMMON * F.size(common) >= F.least(F.size("one.keys"), F.size("two.keys")))
+                     & (F.array_min(common) == F.col("one.key")))
+    links = links.union(_confirmed(apart.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")), sets, percent))
     groups = stored(nodes.join(components(candidates, links), "node", "left")
                     .select("digest", F.coalesce("component", "node").alias("component_id")), "duplicate-groups")
     return (found.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
