@@ -30,6 +30,8 @@ from fixledger.session import broadcast_if_small
 BANDS, RETAINED = 32, 3
 #: Similar documents share half of their lists; fewer than one in so many happens once in ten million links.
 LISTS_PER_COMMON = 12
+#: Hundredths by which the similarity of sketches may fall short of that of the full sets: five deviations.
+SLACK = 20
 
 
 def _retained(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +91,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"),
                         F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b")))
 
-    likely = stored(joined(pairs, sets, "sketch").where(100 * F.col("shared") >= (percent - 30) * F.least("size_a", "size_b"))
+    likely = stored(joined(pairs, sets, "sketch").where(100 * F.col("shared") >= (percent - SLACK) * F.least("size_a", "size_b"))
                     .select("a", "b"), "likely-links")
     nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     exact = joined(likely, sets.join(broadcast_if_small(nodes), "node", "left_semi"), "shingles")
@@ -129,7 +131,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = components(candidates, links)
 
     grouped = (lists.join(labels, "node").groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_list("key")).alias("keys")))
-    grouped = stored(grouped, "labelled-lists")
+    grouped = stored(grouped.join(sets.select("node", "sketch"), "node"), "labelled-lists")
     common = F.array_intersect("one.keys", "two.keys")
     one = grouped.withColumn("key", F.explode("keys")).alias("one")
     two = grouped.withColumn("key", F.explode("keys")).alias("two")
@@ -137,7 +139,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      & (F.col("one.component") != F.col("two.component"))
                      & of_like_size(F.col("one.n_shingles"), F.col("two.n_shingles"))
                      & (LISTS_PER_COMMON * F.size(common) >= F.least(F.size("one.keys"), F.size("two.keys")))
-                     & (F.array_min(common) == F.col("one.key")))
+                     & (F.array_min(common) == F.col("one.key"))
+                     & (100 * F.size(F.array_intersect("one.sketch", "two.sketch"))
+                        >= (percent - SLACK) * F.least(F.size("one.sketch"), F.size("two.sketch"))))
     links = links.union(_confirmed(apart.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")), sets, percent))
     groups = stored(nodes.join(components(candidates, links), "node", "left")
                     .select("digest", F.coalesce("component", "node").alias("component_id")), "duplicate-groups")

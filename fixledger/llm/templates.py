@@ -48,7 +48,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     share a ``doc_id`` count as one document. Blank lines always stay. A null text stays null
     and has no lines; a text may become empty where all its lines are known from before.
     """
-    places = _templates(docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")))
+    places = stored(_templates(docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))), "line-places")
     known = (places.groupBy("template", "short").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
              .where((F.col("first") < F.col("last")) & (~F.col("short") | (F.col("n") >= SHORT_LINES))).select("template", "first"))
     dropped = (places.join(stored(known, "line-templates"), "template").where(F.col("doc_id") > F.col("first"))
