@@ -74,6 +74,6 @@ def json_quoted_sql(array_sql: str) -> str:
     must be non-empty and hold no nulls.
     """
     return (
-        "transform(split(regexp_extract(to_json({a}), '^\\\\[\"(.*)\"\\\\]$', 1), '\",\"'), "
+        "transform(split(regexp_extract(to_json({a}), '(?s)^\\\\[\"(.*)\"\\\\]$', 1), '\",\"'), "
         "s -> concat('\"', s, '\"'))"
     ).format(a=array_sql)

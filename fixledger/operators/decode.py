@@ -181,7 +181,8 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     df = df.withColumn("_mr", _c("exists(reqTags, r -> r != 10 AND NOT array_contains(_tags, r))"))
     df = df.withColumn("_groupish", _c(
         f"exists(_tk, x -> coalesce({_layout_entry('ctr')}, false) OR coalesce(size({_layout_entry('gp')}) > 0, false))"))
-    df = df.withColumn("_keys", _c(f"transform(_tk, x -> coalesce({_layout_entry('name')}, cast(x.tag as string)))"))
+    df = df.withColumn("_keys", _c(f"transform(_tk, (x, i) -> coalesce({_layout_entry('name')}, cast(x.tag as string), "
+        "substring_index(get(_toks, i), '=', 1)))"))
     before_group = F.col("_parsed") & ~(F.col("_vm") | F.col("_badLen") | F.col("_badSum") | F.col("_umt")
                                          | F.col("_ut") | F.col("_dup") | F.col("_mr"))
     df = df.withColumn("_clean", F.coalesce(before_group, F.lit(False)))

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from fixledger.session import checkpointed
 from fixledger.sources.dictionaries import dictionary_elements
 
-# Component references deeper than this are treated as a cycle and dropped.
-MAX_NESTING = 24
 SECTION_ORDER = {"header": 0, "body": 1, "trailer": 2}
 
 
@@ -23,6 +21,10 @@ def _is_yes(c):
     return F.upper(F.trim(F.coalesce(c, F.lit("N")))) == "Y"
 
 
+class DictionaryCycleError(ValueError):
+    """A dictionary whose components or groups contain each other."""
+
+
 class Dictionaries:
     """Queryable tables over a set of dictionary files (``dict_path``, ``content``)."""
 
@@ -120,8 +122,13 @@ class Dictionaries:
                                   F.col("ord").alias("cOrd"), F.col("seq").alias("cSeq"),
                                   F.col("elem").alias("cElem"), F.col("name").alias("cName"),
                                   F.col("required").alias("cReq"))
-        done, frontier = [], start.persist()
-        for _ in range(MAX_NESTING):
+        done, frontier = [], checkpointed(start)
+        # Without a cycle, no path can pass through more elements than there are components and groups.
+        deepest = members.where("elem != 'field'").count() + 1
+        while True:
+            if len(done) > deepest:
+                raise DictionaryCycleError("a component or group contains itself: " + ", ".join(
+                    sorted(r.name for r in frontier.where("elem != 'field'").select("name").distinct().limit(5).collect())))
             done.append(frontier.where(F.col("elem").isin("field", "group")))
             comps = frontier.where(F.col("elem") == "component").join(
                 comp_defs, (F.col("dictPath") == F.col("cdPath")) & (F.col("name") == F.col("compName"))
@@ -130,11 +137,11 @@ class Dictionaries:
             groups = frontier.where(F.col("elem") == "group").withColumn(
                 "gpNext", F.concat(F.col("gp"), F.array(F.col("name"))))
             expand = comps.unionByName(groups)
-            nxt = expand.join(children, (F.col("dictPath") == F.col("chPath")) & (F.col("ord") == F.col("pOrd"))).select(
+            nxt = checkpointed(expand.join(children, (F.col("dictPath") == F.col("chPath")) & (F.col("ord") == F.col("pOrd"))).select(
                 "dictPath", "root", "msgType", F.col("cOrd").alias("ord"), F.col("cElem").alias("elem"),
                 F.col("cName").alias("name"), (F.col("req") & _is_yes(F.col("cReq"))).alias("req"),
                 F.col("gpNext").alias("gp"), F.concat(F.col("sk"), F.array(F.col("cSeq"))).alias("sk"),
-            ).persist()
+            ))
             if nxt.isEmpty():
                 break
             frontier = nxt

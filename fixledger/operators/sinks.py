@@ -165,17 +165,21 @@ def compact(spark: SparkSession, table: str, target_bytes: int = DEFAULT_TARGET_
             partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Rewrite a table in place into about size/target files (one per partition value at least).
 
+    The table keeps its format, and its partitioning unless ``partition_by`` gives another.
+
     The rows are checkpointed first, so the overwrite never reads the files it replaces.
     Returns rowsBefore, rowsAfter, filesBefore, filesAfter.
     """
     name = catalog_name(spark, table)
+    partition_by = partition_by or tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()
     stats = data_files(spark, name).agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")).first()
     rows = spark.table(name)
     before_rows = rows.count()
     n = max(1, math.ceil((stats.bytes or 0) / target_bytes))
     frozen = checkpointed(rows)
     out = frozen.repartition(n, *partition_by) if partition_by else frozen.repartition(n)
-    writer = out.write.mode("overwrite").format(DEFAULT_FORMAT)
+    writer = out.write.mode("overwrite").format(described.data_type if described else DEFAULT_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -150,7 +150,8 @@ def with_variant(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SENDING_TIME_FORMAT = "yyyyMMdd-HH:mm:ss[.SSSSSS]"
+# Times are UTC; the pattern ends with the offset that is added to each value.
+SENDING_TIME_FORMAT = "yyyyMMdd-HH:mm:ss[.SSSSSS]X"
 
 
 def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +167,7 @@ def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
         s("TargetCompID").alias("targetCompID"), s("Symbol").alias("symbol"), s("Side").alias("side"),
         s("ClOrdID").alias("clOrdID"),
         F.expr("try_cast(try_variant_get(v, '$.MsgSeqNum', 'string') AS bigint)").alias("msgSeqNum"),
-        F.expr(f"try_to_timestamp(try_variant_get(v, '$.SendingTime', 'string'), '{SENDING_TIME_FORMAT}')")
+        F.expr(f"try_to_timestamp(concat(try_variant_get(v, '$.SendingTime', 'string'), 'Z'), '{SENDING_TIME_FORMAT}')")
         .alias("sendingTime"),
         F.expr("try_cast(try_variant_get(v, '$.OrderQty', 'string') AS decimal(18,4))").alias("orderQty"),
         F.expr("try_cast(try_variant_get(v, '$.Price', 'string') AS decimal(18,6))").alias("price"),
@@ -312,11 +313,14 @@ def version_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def onboarding_trial(spark: SparkSession, folder: str, fraction: float = TRIAL_FRACTION,
                      seed: int = TRIAL_SEED) -> DataFrame:
-    """Success rate per venue estimated from a Bernoulli sample of its message rows."""
+    """Success rate per venue estimated from a random sample of its message rows.
+
+    A row is chosen by a hash of its id and the seed, so a seed gives the same rows on any cluster.
+    """
     ctx = _ctx(spark, folder)
     ps = ctx.usable_profiles()
     from fixledger.operators.decode import classify
-    sampled = ctx.rows(ps).sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled = ctx.rows(ps).where(F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1_000_000)) < fraction * 1_000_000)
     c = classify(sampled, ctx.plan(ps), with_json=False)
     agg = reports.counts_by(c, ["exchange"])
     out = _exchanges(ctx).join(agg, "exchange", "left")
@@ -367,10 +371,14 @@ def ingest_count(spark: SparkSession, folder: str) -> DataFrame:
         "exchange", F.coalesce("ingestedCount", F.lit(0)).cast("long").alias("ingestedCount"))
 
 
-def file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Source rows per file name, same-named files in two folders counted together, sorted."""
+def file_counts(spark: SparkSession, folder: str, exchange: str | None = None) -> DataFrame:
+    """One venue's source rows per file name, sorted; the first valid profile's unless named.
+
+    Files of one name in two of the venue's folders are counted together.
+    """
     ctx = _ctx(spark, folder)
-    return ctx.rows(ctx.valid_profiles()).groupBy("fileName").agg(
+    profile = ctx.exchange_profile(exchange) if exchange else ctx.valid_profiles()[0]
+    return ctx.rows([profile]).groupBy("fileName").agg(
         F.count(F.lit(1)).alias("recordCount")).orderBy("fileName")
 
 

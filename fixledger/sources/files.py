@@ -8,6 +8,7 @@ has splits.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from fixledger.sources.profiles import Profile
 
 def _logical_path(uri, strip_prefix: str | None):
     """Decoded file path, with an optional storage prefix removed."""
-    path = F.regexp_replace(F.url_decode(uri), r"^file:(//)?", "")
+    path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^file:(//)?", "")
     if strip_prefix:
         prefix = strip_prefix.rstrip("/")
         path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
@@ -30,12 +31,18 @@ def read_lines(spark: SparkSession, path: str, *, glob: str | None = None, encod
                strip_prefix: str | None = None) -> DataFrame:
     """Lines of every file under ``path`` (a folder or glob) as (filePath, _split, value).
 
-    Bytes are decoded in ``encoding``; LF and CRLF terminators are both removed.
+    Bytes are decoded in ``encoding``; LF and CRLF terminators are both removed. A path that
+    matches nothing has no lines.
     """
     reader = spark.read.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(path)
+    try:
+        raw = reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "filePath string, _split long, value string")
     value = F.decode(F.col("value").cast("binary"), encoding) if encoding.upper() not in ("UTF-8", "UTF8") \
         else F.col("value")
     return raw.select(
