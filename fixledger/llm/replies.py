@@ -37,14 +37,16 @@ def _paths(messages: DataFrame, branches: int | None) -> DataFrame:
                   .select("tree", "node", F.when(F.col("known"), F.col("up")).alias("up"), F.col("score").alias("total"), F.lit(1).alias("length")),
                   "replies")
     steps = [step]
-    while not step.where("up is not null").isEmpty():
-        further = step.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                              F.col("total").alias("more"), F.col("length").alias("longer"))
-        step = stored(step.join(further, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")), "replies")
+    finished = step.where("up is null")
+    while not (climbing := step.where("up is not null")).isEmpty():
+        further = climbing.union(finished).select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
+                                              F.col("total").alias("more"), F.col("length").alias("longer"))
+        step = stored(climbing.join(further, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("length") + F.col("longer")).alias("length")), "replies")
         steps.append(step)
-    leaves = step.join(replies, ["tree", "node"], "left_anti")
+        finished = finished.union(step.where("up is null"))
+    leaves = finished.join(replies, ["tree", "node"], "left_anti")
     if branches is not None:
         best = Window.partitionBy("tree").orderBy((F.col("total") / F.col("length")).desc(), "node")
         leaves = leaves.withColumn("place", F.row_number().over(best)).where(F.col("place") <= branches)
