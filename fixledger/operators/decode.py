@@ -228,6 +228,15 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     return df
 
 
+def decoded_rows(classified: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the rows that decode.
+
+    The row goes through ``inline`` so that Spark doesn't push the filter below the decode,
+    which would then run twice for each message.
+    """
+    return classified.select(F.inline(F.array(F.struct("reason", *columns)))).where("reason is null").select(*columns)
+
+
 def check_column(reason: Column, reasons: tuple[str, ...]) -> Column:
     """A single check's verdict: the row's reason when it is one of ``reasons``, else null."""
     return F.when(reason.isin(*reasons), reason)

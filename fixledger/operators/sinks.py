@@ -60,6 +60,12 @@ def _append(df: DataFrame, table: str, fmt: str, partition_by: tuple[str, ...] =
     writer.saveAsTable(name)
 
 
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Put ``df`` in place of all rows of an existing table, which keeps its format and partitioning."""
+    name = catalog_name(df.sparkSession, table)
+    df.select(*df.sparkSession.table(name).columns).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+
+
 def new_keys_only(batch: DataFrame, table: str, keys: tuple[str, ...] = MERGE_KEY) -> DataFrame:
     """Rows of ``batch`` whose key is not stored in ``table`` yet, one row per key.
 
@@ -76,21 +82,31 @@ def new_keys_only(batch: DataFrame, table: str, keys: tuple[str, ...] = MERGE_KE
 
 
 def write_messages(routed: DataFrame, table: str, *, fmt: str = DEFAULT_FORMAT,
-                   partition_by: tuple[str, ...] = (), merge: bool = False) -> None:
-    """Append decoded rows, creating namespace and table when absent (also for an empty batch)."""
+                   partition_by: tuple[str, ...] = (), merge: bool = False, replace: bool = False) -> None:
+    """Append decoded rows, creating namespace and table when absent (also for an empty batch).
+
+    With ``replace`` they take the place of all stored rows.
+    """
     rows = message_rows(routed)
+    if replace and table_exists(routed.sparkSession, table):
+        replace_rows(rows, table)
+        return
     if merge:
         rows = new_keys_only(rows, table)
     _append(rows, table, fmt, partition_by)
 
 
 def write_quarantine(failed: DataFrame, table: str, *, fmt: str = DEFAULT_FORMAT, merge: bool = False,
-                     has_rows: bool | None = None) -> bool:
+                     replace: bool = False, has_rows: bool | None = None) -> bool:
     """Append failed rows only when there are some; a clean batch creates no table.
 
-    ``has_rows`` may pass a count already known to the caller. Returns whether it wrote.
+    With ``replace`` they take the place of all stored rows, also when there are none.
+    ``has_rows`` may pass on what the caller already knows. Returns whether it wrote.
     """
     rows = failed.select(*QUARANTINE_COLUMNS)
+    if replace and table_exists(failed.sparkSession, table):
+        replace_rows(rows, table)
+        return True
     if has_rows is None:
         has_rows = not rows.isEmpty()
     if not has_rows:

@@ -3,7 +3,7 @@
 validate the profile -> audit its dictionaries (stop on an error) -> scan files with
 file and row lineage -> classify and decode -> persist once -> summary -> append decoded
 rows (table created even when empty) -> append failed rows with reason (only when there
-are some) -> read back the stored count.
+are some).
 """
 
 from __future__ import annotations
@@ -75,40 +75,43 @@ def summarize(classified: DataFrame, exchange: str) -> DataFrame:
     return out.withColumn("successRate", reports.percent(F.col("successCount"), F.col("totalCount")))
 
 
+def routed(classified: DataFrame, profile: Profile, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """A venue's decoded and failed rows in the shapes of its two tables, stamped with one time."""
+    exchange, stamp = F.lit(profile.exchange).alias("exchange"), F.lit(now)
+    good = classified.where(F.col("reason").isNull()).select(
+        "fixMessage", "jsonData", "fileName", "rowNumber", exchange, stamp.alias("parsedAt"))
+    bad = classified.where(F.col("reason").isNotNull()).select(
+        "fixMessage", "fileName", "rowNumber", exchange, stamp.alias("quarantinedAt"), "reason")
+    return good, bad
+
+
 def ingest_source(spark: SparkSession, profile: Profile, source: DataFrame, plan: DecodePlan, *,
-                  merge: bool = False, fmt: str = sinks.DEFAULT_FORMAT, clock: datetime | None = None,
-                  write_quarantine: bool = True) -> DataFrame:
+                  merge: bool = False, replace: bool = False, fmt: str = sinks.DEFAULT_FORMAT,
+                  clock: datetime | None = None) -> DataFrame:
     """Decode already-scanned source rows of one venue and write both tables; returns the summary."""
-    now = clock or datetime.now(timezone.utc)
     classified = classify_source(source, profile, plan).persist(StorageLevel.MEMORY_AND_DISK)
     summary = checkpointed(summarize(classified, profile.exchange))
-    counts = summary.first()
-    ok = classified.where(F.col("reason").isNull()).select(
-        "fixMessage", "jsonData", "fileName", "rowNumber", F.lit(profile.exchange).alias("exchange"),
-        F.lit(now).alias("parsedAt"))
-    sinks.write_messages(ok, profile.target_table, fmt=fmt, partition_by=profile.partition_columns, merge=merge)
-    if write_quarantine:
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "fixMessage", "fileName", "rowNumber", F.lit(profile.exchange).alias("exchange"),
-            F.lit(now).alias("quarantinedAt"), "reason")
-        sinks.write_quarantine(bad, profile.quarantine_table, fmt=fmt, merge=merge,
-                               has_rows=counts.quarantineCount > 0)
+    good, bad = routed(classified, profile, clock or datetime.now(timezone.utc))
+    sinks.write_messages(good, profile.target_table, fmt=fmt, partition_by=profile.partition_columns, merge=merge, replace=replace)
+    sinks.write_quarantine(bad, profile.quarantine_table, fmt=fmt, merge=merge, replace=replace,
+                           has_rows=summary.first().quarantineCount > 0)
     classified.unpersist()
     return summary
 
 
 def ingest_exchange(spark: SparkSession, profile: Profile, dicts: Dictionaries, landing_root: str = "", *,
-                    merge: bool = False, fmt: str = sinks.DEFAULT_FORMAT, clock: datetime | None = None) -> DataFrame:
-    """Ingest one venue end to end; an invalid profile or a bad dictionary stops it before any log is read."""
+                    merge: bool = False, replace: bool = False, fmt: str = sinks.DEFAULT_FORMAT,
+                    clock: datetime | None = None) -> DataFrame:
+    """Ingest one venue end to end; an invalid profile or a bad dictionary stops it before any log is read.
+
+    Rows are added to the venue's tables; ``merge`` adds only new ones, ``replace`` leaves only this run's.
+    """
     if not profile.valid:
         raise ProfileError(f"profile {profile.profile_id}: {'; '.join(profile.problems)}")
     check_dictionaries(dicts, profile)
     plan = profile_plan(spark, dicts, profile)
     source = scan_profile(spark, profile, landing_root)
-    summary = ingest_source(spark, profile, source, plan, merge=merge, fmt=fmt, clock=clock)
-    # Read back what the venue now has stored, as the load report does.
-    sinks.written_count(spark, profile.target_table, profile.exchange).collect()
-    return summary
+    return ingest_source(spark, profile, source, plan, merge=merge, replace=replace, fmt=fmt, clock=clock)
 
 
 def ingest_all(spark: SparkSession, profiles: list[Profile], dicts: Dictionaries, landing_root: str = "", *,
@@ -178,6 +181,10 @@ def profile_from_config(document: str) -> Profile:
     def get(section, key):
         return (doc.get(section) or {}).get(key)
 
+    def table(key):
+        name = get("target", key)
+        return name and ".".join(part for part in (get("target", "catalog"), get("target", "schema"), name) if part)
+
     settings = {
         "profile_id": doc.get("profile_id"),
         "exchange_name": get("exchange", "name"),
@@ -187,17 +194,22 @@ def profile_from_config(document: str) -> Profile:
         "application_dict_path": get("fix_protocol", "application_dictionary_path"),
         "source_format": get("source", "format"), "source_path": get("source", "path"),
         "csv_fix_column": get("source", "csv_fix_column"), "file_glob": get("source", "file_glob_pattern"),
-        "encoding": get("source", "encoding"), "target_table": get("target", "table"),
-        "quarantine_table": get("target", "quarantine_table"),
+        "encoding": get("source", "encoding"), "target_table": table("table"),
+        "quarantine_table": table("quarantine_table"),
         "partition_columns": get("target", "partition_columns"),
     }
     return profile_from_settings(settings)
 
 
 def ingest_from_config(spark: SparkSession, document: str, dicts: Dictionaries, landing_root: str = "") -> DataFrame:
-    """Validate a nested config document and ingest it exactly as its flat profile would."""
-    profile = profile_from_config(document)
-    return ingest_exchange(spark, profile, dicts, landing_root)
+    """Validate a nested config document and ingest it exactly as its flat profile would.
+
+    Its ``write_mode`` is ``append``, also where it is missing, or ``overwrite``.
+    """
+    mode = (json.loads(document).get("target") or {}).get("write_mode") or "append"
+    if mode not in ("append", "overwrite"):
+        raise ProfileError(f"unknown write_mode: {mode}")
+    return ingest_exchange(spark, profile_from_config(document), dicts, landing_root, replace=mode == "overwrite")
 
 
 # ----- follow-up jobs over stored tables ---------------------------------------------------
@@ -253,6 +265,5 @@ def reprocess_quarantine(spark: SparkSession, profile: Profile, dicts: Dictionar
     sinks.write_messages(moved, profile.target_table, partition_by=profile.partition_columns)
     still = again.where(F.col("reasonAfter").isNotNull()).select(
         "fixMessage", "fileName", "rowNumber", "exchange", "quarantinedAt", F.col("reasonAfter").alias("reason"))
-    others.select(*sinks.QUARANTINE_COLUMNS).unionByName(still).write.mode("overwrite").format(
-        sinks.DEFAULT_FORMAT).saveAsTable(qname)
+    sinks.replace_rows(others.select(*sinks.QUARANTINE_COLUMNS).unionByName(still), qname)
     return again.groupBy("reasonBefore", "reasonAfter").agg(F.count(F.lit(1)).alias("messageCount"))

@@ -2,7 +2,8 @@
 
 They read ``fix_profiles``, ``fix_dictionaries``, ``landed_files`` and ``log_lines`` from
 ``folder`` and run over every usable venue profile (valid, with dictionaries that pass
-the audit), so a single call covers the whole landing area. Message rows keep
+the audit), so a single call covers the whole landing area. Reports cover all valid profiles,
+so a venue with a faulty dictionary shows up with its failures. Message rows keep
 ``line_id`` as their key; a line belongs to one venue at most.
 """
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.text import base_name
 from fixledger.operators import reports
-from fixledger.operators.decode import FRAMING_REASONS, KNOWN_REASONS, UNPARSEABLE, CheckOptions, check_column
+from fixledger.operators.decode import FRAMING_REASONS, KNOWN_REASONS, UNPARSEABLE, CheckOptions, check_column, decoded_rows
+from fixledger.operators.payload import utc_time
 from fixledger.plans.context import LandingContext
 from fixledger.sources.lines import profile_files as files_of_profiles, rank_within_file
 
@@ -34,6 +36,11 @@ def _classified(spark, folder, *, with_json=False, opts=CheckOptions(), with_pat
     return ctx.classified(ctx.usable_profiles(), opts, with_json=with_json, with_paths=with_paths)
 
 
+def _classified_valid(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return ctx.classified(ctx.valid_profiles())
+
+
 def _exchanges(ctx: LandingContext, usable_only: bool = True) -> DataFrame:
     """The reported venues as a DataFrame derived from the profile table."""
     v = ctx.validated.where("valid")
@@ -139,7 +146,7 @@ def resolve_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_variant(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded rows with a VARIANT payload; message type and key counts read from it."""
-    d = _classified(spark, folder, with_json=True).where(F.col("reason").isNull())
+    d = decoded_rows(_classified(spark, folder, with_json=True), "line_id", "jsonData")
     v = d.select("line_id", F.parse_json("jsonData").alias("fixVariant"))
     fields = F.expr("try_variant_get(fixVariant, '$', 'map<string,variant>')")
     return v.select(
@@ -150,13 +157,9 @@ def with_variant(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Times are UTC; the pattern ends with the offset that is added to each value.
-SENDING_TIME_FORMAT = "yyyyMMdd-HH:mm:ss[.SSSSSS]X"
-
-
 def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Typed columns read by field name from each decoded message's VARIANT payload."""
-    d = _classified(spark, folder, with_json=True).where(F.col("reason").isNull())
+    d = decoded_rows(_classified(spark, folder, with_json=True), "line_id", "jsonData")
     v = d.select("line_id", F.parse_json("jsonData").alias("v"))
 
     def s(name):
@@ -167,8 +170,7 @@ def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
         s("TargetCompID").alias("targetCompID"), s("Symbol").alias("symbol"), s("Side").alias("side"),
         s("ClOrdID").alias("clOrdID"),
         F.expr("try_cast(try_variant_get(v, '$.MsgSeqNum', 'string') AS bigint)").alias("msgSeqNum"),
-        F.expr(f"try_to_timestamp(concat(try_variant_get(v, '$.SendingTime', 'string'), 'Z'), '{SENDING_TIME_FORMAT}')")
-        .alias("sendingTime"),
+        utc_time(s("SendingTime")).alias("sendingTime"),
         F.expr("try_cast(try_variant_get(v, '$.OrderQty', 'string') AS decimal(18,4))").alias("orderQty"),
         F.expr("try_cast(try_variant_get(v, '$.Price', 'string') AS decimal(18,6))").alias("price"),
         F.expr("try_cast(try_variant_get(v, '$.LastPx', 'string') AS decimal(18,6))").alias("lastPx"),
@@ -199,8 +201,7 @@ def route_success(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _ctx(spark, folder)
     c = ctx.classified(ctx.usable_profiles(), with_json=True, row_numbers=True)
     now = datetime.now(timezone.utc)
-    return c.where(F.col("reason").isNull()).select(
-        "fixMessage", "jsonData", "fileName", "rowNumber", "exchange", F.lit(now).alias("parsedAt"))
+    return decoded_rows(c, "fixMessage", "jsonData", "fileName", "rowNumber", "exchange").withColumn("parsedAt", F.lit(now))
 
 
 def route_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,28 +288,28 @@ def profile_version_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_summary(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _ctx(spark, folder)
-    c = ctx.classified(ctx.usable_profiles())
-    return reports.parse_summary(c, _exchanges(ctx))
+    c = ctx.classified(ctx.valid_profiles())
+    return reports.parse_summary(c, _exchanges(ctx, usable_only=False))
 
 
 def quarantine_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quarantine_patterns(_classified(spark, folder))
+    return reports.quarantine_patterns(_classified_valid(spark, folder))
 
 
 def file_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.file_quality(_classified(spark, folder))
+    return reports.file_quality(_classified_valid(spark, folder))
 
 
 def unknown_tag_census(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unknown_tag_census(_classified(spark, folder))
+    return reports.unknown_tag_census(_classified_valid(spark, folder))
 
 
 def message_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.message_type_counts(_classified(spark, folder))
+    return reports.message_type_counts(_classified_valid(spark, folder))
 
 
 def version_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.version_mismatch_report(_classified(spark, folder))
+    return reports.version_mismatch_report(_classified_valid(spark, folder))
 
 
 def onboarding_trial(spark: SparkSession, folder: str, fraction: float = TRIAL_FRACTION,

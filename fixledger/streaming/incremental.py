@@ -1,17 +1,18 @@
 """Incremental ingest: each newly landed file is processed once, as it first appears.
 
 The file stream source remembers seen files in its checkpoint. Each micro-batch is a
-plain DataFrame over the new files, so it runs the batch ingest body unchanged: lineage
-and row numbers from the file splits, decode, then both table appends. A micro-batch
-cut between its two appends is re-run after a restart; per-batch markers in the
-checkpoint folder make the re-run skip the append that already committed.
+plain DataFrame over the new files: lineage and row numbers from the file splits, one
+decode, then both table appends. A micro-batch that was stopped at any point is run again
+after a restart and adds only the rows that are not stored yet.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +21,14 @@ from fixledger.functions.text import base_name
 from fixledger.operators import reports, sinks
 from fixledger.operators.decode import classify
 from fixledger.operators.dictionary import Dictionaries
-from fixledger.plans.ingest import check_dictionaries, ingest_source, plan_key, profile_plan
+from fixledger.plans.ingest import check_dictionaries, classify_source, plan_key, profile_plan, routed
+from fixledger.session import checkpointed
 from fixledger.sources.files import _logical_path, number_by_split
 from fixledger.sources.lines import csv_field
 from fixledger.sources.profiles import Profile
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def _file_stream(spark: SparkSession, profile: Profile, landing_root: str) -> DataFrame:
     root = landing_root.rstrip("/")
@@ -49,23 +53,34 @@ def _source_rows(batch: DataFrame, profile: Profile) -> DataFrame:
                        "rowNumber", "value")
 
 
-class _Markers:
-    """Commit markers for micro-batches, kept in the stream's checkpoint folder."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._base = checkpoint.rstrip("/") + "/_ingest_commits"
-        self._fs = self._path(self._base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _p(self, batch_id: int, part: str):
-        return self._path(f"{self._base}/{batch_id}.{part}")
-
-    def done(self, batch_id: int, part: str) -> bool:
-        return self._fs.exists(self._p(batch_id, part))
+def _batch_time(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[datetime, bool]:
+    """The time that a batch stamps on its rows, and whether an earlier attempt has set it.
 
-    def mark(self, batch_id: int, part: str) -> None:
-        self._fs.create(self._p(batch_id, part), True).close()
+    It is saved before the first append, so a repeated batch stamps the same time and can
+    tell what it has already stored.
+    """
+    path = f"{checkpoint.rstrip('/')}/_batch_times/{batch_id}"
+    try:
+        saved = spark.read.schema("micros long").parquet(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        saved = None
+    if saved:
+        return _EPOCH + timedelta(microseconds=saved.micros), True
+    now = datetime.now(timezone.utc)
+    micros = (now - _EPOCH) // timedelta(microseconds=1)
+    spark.range(1).select(F.lit(micros).cast("long").alias("micros")).write.mode("overwrite").parquet(path)
+    return now, False
+
+
+def _not_stored(rows: DataFrame, table: str, stamp: str, now: datetime) -> DataFrame:
+    """The rows that a stopped attempt of the same batch has not stored; repeated rows are counted."""
+    spark = rows.sparkSession
+    if not sinks.table_exists(spark, table):
+        return rows
+    stored = spark.table(sinks.catalog_name(spark, table)).where(F.col(stamp) == F.lit(now)).select(*rows.columns)
+    return checkpointed(rows.exceptAll(stored))
 
 
 def ingest_incremental(spark: SparkSession, profile: Profile, dicts: Dictionaries, landing_root: str,
@@ -73,31 +88,22 @@ def ingest_incremental(spark: SparkSession, profile: Profile, dicts: Dictionarie
     """Start an available-now stream over the venue's landing folders; returns the query."""
     check_dictionaries(dicts, profile)
     plan = profile_plan(spark, dicts, profile)
-    markers = _Markers(spark, checkpoint)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(timezone.utc)
-        source = _source_rows(batch, profile)
-        if not markers.done(batch_id, "messages"):
-            ingest_source(spark, profile, source, plan, merge=merge, clock=now, write_quarantine=False)
-            markers.mark(batch_id, "messages")
-        if not markers.done(batch_id, "quarantine"):
-            _write_failed(spark, profile, source, plan, now, merge)
-            markers.mark(batch_id, "quarantine")
+        now, repeated = _batch_time(spark, checkpoint, batch_id)
+        decoded = classify_source(_source_rows(batch, profile), profile, plan).persist(StorageLevel.MEMORY_AND_DISK)
+        good, bad = routed(decoded, profile, now)
+        if repeated:
+            good = _not_stored(good, profile.target_table, "parsedAt", now)
+            bad = _not_stored(bad, profile.quarantine_table, "quarantinedAt", now)
+        sinks.write_messages(good, profile.target_table, partition_by=profile.partition_columns, merge=merge)
+        sinks.write_quarantine(bad, profile.quarantine_table, merge=merge)
+        decoded.unpersist()
 
     return (_file_stream(spark, profile, landing_root).writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _write_failed(spark, profile, source, plan, now, merge):
-    from fixledger.plans.ingest import classify_source
-    c = classify_source(source, profile, plan)
-    bad = c.where(F.col("reason").isNotNull()).select(
-        "fixMessage", "fileName", "rowNumber", F.lit(profile.exchange).alias("exchange"),
-        F.lit(now).alias("quarantinedAt"), "reason")
-    sinks.write_quarantine(bad, profile.quarantine_table, merge=merge)
-
-
 def stored_rows(spark: SparkSession, profile: Profile) -> DataFrame:
     """What the ingest stored for a venue: fileName, rowNumber, status, reason, fixMessage."""
     x = profile.exchange
