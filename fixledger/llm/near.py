@@ -21,9 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.llm.components import components
 from fixledger.llm.stored import stored
 from fixledger.llm.words import mix, shingle_set, word_hashes
+from fixledger.operators.components import components
 from fixledger.session import broadcast_if_small
 
 #: Parts of the hash range, and values retained from each.
@@ -99,6 +99,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                   .select("a", "b"), "links")
 
 
+def _saved(labels: DataFrame) -> DataFrame:
+    return stored(labels, "components")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -128,7 +132,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
            .where((F.col("node") != F.col("pivot.node")) & of_like_size(F.col("n_shingles"), F.col("pivot.n_shingles")))
            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
     links = _confirmed(met, sets, percent)
-    labels = components(candidates, links)
+    labels = components(candidates, links, _saved)
 
     grouped = (lists.join(labels, "node").groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_list("key")).alias("keys")))
     grouped = stored(grouped.join(sets.select("node", "sketch"), "node"), "labelled-lists")
@@ -143,7 +147,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      & (100 * F.size(F.array_intersect("one.sketch", "two.sketch"))
                         >= (percent - SLACK) * F.least(F.size("one.sketch"), F.size("two.sketch"))))
     links = links.union(_confirmed(apart.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")), sets, percent))
-    groups = stored(nodes.join(components(candidates, links), "node", "left")
+    groups = stored(nodes.join(components(candidates, links, _saved), "node", "left")
                     .select("digest", F.coalesce("component", "node").alias("component_id")), "duplicate-groups")
     return (found.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
