@@ -99,6 +99,16 @@ def test_lines_with_variable_fields_recur(spark):
     assert found == {1: (rows[0][1], 2, 0), 2: ("own text", 2, 1), 3: (None, 0, 0), 4: ("", 1, 0)}
 
 
+def test_sentences_recur_inside_other_lines(spark):
+    known = "Every visitor must sign the book at the gate before noon."
+    other = "Lamps in the long hall are lit by hand each evening."
+    rows = [(1, f"{known} {other}", None), (2, f"Yes. A heron stood on the old bridge for an hour. {known} No.", None),
+            (3, f"{other}\n\nShort own line", None)]
+    found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: (rows[0][1], 1, 0), 2: ("Yes. A heron stood on the old bridge for an hour. No.", 1, 0),
+                     3: ("\nShort own line", 3, 1)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near.near_duplicates(none).count() == bpe.encode(none, tokenizer_path()).count() == 0
