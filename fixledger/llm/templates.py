@@ -23,6 +23,8 @@ LEADING, PARTS = 3, 5
 SHORT_TOKENS, SHORT_LINES = 8, 10
 
 
+#: All that a line is split at, as characters to trim.
+_SPACE = " \t\n\x0b\f\r"
 #: A sentence of ``SHORT_TOKENS`` or more tokens, with the white space after it.
 _LONG_SENTENCE = rf"(?<!\S)((?:\S*[^\s.!?]\s++){{{SHORT_TOKENS - 1}}}(?:[^\n]*?[.!?]\s++|[^\n]*+))"
 
@@ -35,7 +37,7 @@ def _pieces(line: Column) -> Column:
 def _templates(units: DataFrame) -> DataFrame:
     """``doc_id, line, unit, short, leaf, templates`` for each row of ``doc_id, line, unit`` that is not blank."""
     read = units.select("doc_id", F.xxhash64("line").alias("line"), F.xxhash64("unit").alias("unit"),
-                        F.split(F.trim(F.regexp_replace("unit", "[0-9]+", "0")), r"\s+").alias("tokens"))
+                        F.split(F.trim(F.regexp_replace("unit", "[0-9]+", "0"), F.lit(_SPACE)), r"\s+").alias("tokens"))
     read = read.where(F.col("tokens")[0] != "").withColumn("size", F.size("tokens"))
 
     rest = F.greatest(F.col("size") - LEADING, F.lit(0))
@@ -87,7 +89,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
         """The line without its dropped sentences, or null where nothing is left of it."""
         pieces = _pieces(line)
         kept = F.filter(pieces, lambda piece: ~F.array_contains("_parts", F.xxhash64(piece)))
-        rest = F.rtrim(F.array_join(kept, ""))
+        rest = F.rtrim(F.array_join(kept, ""), F.lit(_SPACE))
         return F.when(F.size(kept) == F.size(pieces), line).when(rest != "", rest)
 
     split = F.split("text", "\n")

@@ -109,6 +109,13 @@ def test_sentences_recur_inside_other_lines(spark):
                      3: ("\nShort own line", 3, 1)}
 
 
+def test_indented_lines_recur(spark):
+    line = "\tthis file may be used by all who keep this notice"
+    rows = [(1, line, None), (2, f"own\n{line}\n\t\n\t{line} \r", None)]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: (line, 0), 2: ("own\n\t", 2)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near.near_duplicates(none).count() == bpe.encode(none, tokenizer_path()).count() == 0
