@@ -3,7 +3,8 @@
 Every text is scanned for three kinds of secrets. Encoded parts (percent escapes, Unicode
 escapes, base64, and zlib or gzip data inside base64) are unwrapped into layers that are
 scanned the same way, layer by layer, until nothing new can be unwrapped. A secret found in
-a layer is reported at the span of the encoded part of the original text.
+a layer is reported at its own span in the original text where it is written in escapes, and at
+the span of the whole part where it is in base64.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PERCENT = re.compile(r"(?<!\S)\S*%[0-9A-Fa-f]{2}\S*")
-_UNICODE = re.compile(r"(?<!\S)\S*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})\S*")
-_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_UNICODE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 #: A compressed part is unpacked up to this many bytes, so that a few kilobytes cannot fill a worker's memory.
@@ -62,35 +62,82 @@ def _from_base64(part: str) -> str | None:
     return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
 
 
-def _unwrap(text: str) -> Iterator[tuple[int, int, str]]:
-    """Each encoded part with its span and its decoded text."""
-    if "%" in text:
-        for m in _PERCENT.finditer(text):
-            yield m.start(), m.end(), unquote(m[0], errors="replace")
-    if "\\" in text:
-        for m in _UNICODE.finditer(text):
-            yield m.start(), m.end(), _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
-    for m in _BASE64.finditer(text):
-        if (inner := _from_base64(m[0])) is not None:
-            yield m.start(), m.end(), inner
+def _percent(m: re.Match) -> list[tuple[str, int, int]]:
+    """The characters that a run of percent escapes stands for, each with its span."""
+    raw, at, out = bytes.fromhex(m[0].replace("%", "")), m.start(), []
+    for char in raw.decode("utf-8", "surrogateescape"):
+        size = 3 * len(char.encode("utf-8", "surrogateescape"))
+        out.append(("\ufffd" if "\udc80" <= char <= "\udcff" else char, at, at + size))
+        at += size
+    return out
+
+
+def _unicode(m: re.Match) -> list[tuple[str, int, int]]:
+    return [(chr(int(m[1] or m[2], 16)), m.start(), m.end())]
+
+
+class _Layer:
+    """A text with the span in the original text of each of its characters.
+
+    ``starts`` and ``ends`` are None in the original text itself, and one number each in a
+    layer from base64, whose characters all have the span of the whole part.
+    """
+
+    def __init__(self, text: str, starts=None, ends=None):
+        self.text, self.starts, self.ends = text, starts, ends
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        if self.starts is None:
+            return start, end
+        if isinstance(self.starts, int):
+            return self.starts, self.ends
+        return int(self.starts[start]), int(self.ends[end - 1])
+
+    def unescaped(self, escape: re.Pattern, read: Callable[[re.Match], list[tuple[str, int, int]]]) -> _Layer | None:
+        """The layer with its escapes of one kind replaced, or None if it has none."""
+        texts, starts, ends, at = [], [], [], 0
+        for m in escape.finditer(self.text):
+            chars = read(m)
+            texts += [self.text[at : m.start()], *(c for c, _, _ in chars)]
+            starts += [np.arange(at, m.start()), np.array([a for _, a, _ in chars])]
+            ends += [np.arange(at, m.start()) + 1, np.array([b for _, _, b in chars])]
+            at = m.end()
+        if not texts:
+            return None
+        text = "".join([*texts, self.text[at:]])
+        if isinstance(self.starts, int):
+            return _Layer(text, self.starts, self.ends)
+        starts = np.concatenate([*starts, np.arange(at, len(self.text))])
+        ends = np.concatenate([*ends, np.arange(at, len(self.text)) + 1])
+        return _Layer(text, starts, ends) if self.starts is None else _Layer(text, self.starts[starts], self.ends[ends - 1])
+
+    def unwrapped(self) -> Iterator[_Layer]:
+        for mark, escape, read in (("%", _PERCENT, _percent), ("\\", _UNICODE, _unicode)):
+            if mark in self.text and (inner := self.unescaped(escape, read)) is not None:
+                yield inner
+        for m in _BASE64.finditer(self.text):
+            if (inner := _from_base64(m[0])) is not None:
+                yield _Layer(inner, *self.span(*m.span()))
 
 
 def find_hidden_secrets(text: str) -> set[Span]:
-    """Secrets inside encoded parts, at the spans of the outermost parts in ``text``.
+    """Secrets inside encoded parts, at their spans in ``text``.
 
-    The worklist holds layers still to be unwrapped. A layer that was already seen under the
-    same outer part is not unwrapped again, so texts that decode to themselves end.
+    The worklist holds layers still to be unwrapped. A layer that was already seen at the
+    same place is not unwrapped again, so texts that decode to themselves end. Escapes are
+    replaced in the whole layer, so secrets that are written in plain are found there again,
+    at the same spans.
     """
     found: set[Span] = set()
-    for start, end, layer in _unwrap(text):
-        seen, work = {text[start:end]}, [layer]
-        while work:
-            layer = work.pop()
-            if layer in seen:
-                continue
-            seen.add(layer)
-            found.update((start, end, kind) for _, _, kind in find_secrets(layer))
-            work.extend(inner for _, _, inner in _unwrap(layer))
+    seen, work = set(), list(_Layer(text).unwrapped())
+    while work:
+        layer = work.pop()
+        key = (layer.text, *layer.span(0, len(layer.text))) if layer.text else None
+        if key is None or key in seen:
+            continue
+        seen.add(key)
+        found.update((*layer.span(start, end), kind) for start, end, kind in find_secrets(layer.text))
+        work.extend(layer.unwrapped())
     return found
 
 
@@ -105,8 +152,7 @@ def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             text = text or ""
             plain = find_secrets(text)
-            hidden = {(s, e, k) for s, e, k in find_hidden_secrets(text)
-                      if not any(k == kind and s < end and start < e for start, end, kind in plain)}
+            hidden = find_hidden_secrets(text).difference(plain)
             counts = (sum(k == kind for _, _, k in plain) for kind in KINDS)
             rows.append((doc_id, *counts, _written(plain), _written([*plain, *hidden])))
         yield pd.DataFrame(rows, columns=["doc_id", "n_assign", "n_access", "n_hex", "base", "spans"])

@@ -81,6 +81,15 @@ def test_secrets_inside_encoded_layers():
     assert secrets.find_secrets("secret:token:abcdefg AKIA" + "A" * 16) == [(21, 41, "access")]
 
 
+def test_hidden_secrets_have_their_own_spans():
+    for first, second in (("token=abcdef12", "password%3Dhunter22"), ("token%3Dabcdef12", "p%61ssword=hunter22"),
+                          ("token=abcdef12", r"password\u003dhunter22"), ("%E2%82%AC%FFtoken%253Dabcdef12", "password%253Dhunter22")):
+        text = f"https://x/?{first}&next={second}&z=%20"
+        start = text.index("token")
+        both = {(start, 11 + len(first), "assign"), (text.index(second), text.index(second) + len(second), "assign")}
+        assert secrets.find_hidden_secrets(text) | set(secrets.find_secrets(text)) == both
+
+
 def test_languages(spark):
     rng = random.Random(1)
     parts = {"xa": ["ba", "na", "ko", "mi"], "xb": ["str", "eng", "old", "urt"]}
