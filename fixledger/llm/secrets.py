@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -30,8 +31,10 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-#: A compressed part is unpacked up to this many bytes, so that a few kilobytes cannot fill a worker's memory.
-UNPACKED_BYTES = 16_000_000
+#: Compressed data is unpacked and read in steps of this many bytes, so that a few kilobytes cannot fill a worker's memory.
+STEP_BYTES = 4_000_000
+#: Characters before the end of a step that are read again with the next one, and the longest word that is kept whole.
+OVERLAP, LONGEST_WORD = 1_000, 16_000_000
 
 Span = tuple[int, int, str]
 
@@ -44,22 +47,43 @@ def find_secrets(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
 
 
-def _from_base64(part: str) -> str | None:
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What zlib or gzip data holds, in steps; several gzip members follow one another."""
+    while data:
+        member = zlib.decompressobj(47)
+        while not member.eof:
+            step = member.decompress(data, STEP_BYTES)
+            data = member.unconsumed_tail
+            if not step and not data and not member.eof:
+                return  # cut short
+            yield step
+        data = member.unused_data if member.unused_data[:2] == b"\x1f\x8b" else b""
+
+
+def _from_base64(part: str) -> Iterator[str]:
+    """The texts that a base64 part may stand for. Bytes that are not UTF-8 are replaced.
+
+    A long unpacked text comes in pieces that overlap and end between words.
+    """
     body = part.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         raw = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
-        return None
+        return
     if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
+        decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), ""
         try:
-            raw = zlib.decompressobj(47).decompress(raw, UNPACKED_BYTES)
+            for step in _unpacked(raw):
+                held += decoder.decode(step)
+                if len(held) >= STEP_BYTES // 4:
+                    yield held
+                    word = max(held.rfind(" "), held.rfind("\n")) + 1
+                    held = held[max((word if len(held) - word < LONGEST_WORD else len(held)) - OVERLAP, 0) :]
         except zlib.error:
             pass
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
+        if held:
+            yield held
+    yield raw.decode("utf-8", "replace")
 
 
 def _percent(m: re.Match) -> list[tuple[str, int, int]]:
@@ -116,28 +140,28 @@ class _Layer:
             if mark in self.text and (inner := self.unescaped(escape, read)) is not None:
                 yield inner
         for m in _BASE64.finditer(self.text):
-            if (inner := _from_base64(m[0])) is not None:
+            for inner in _from_base64(m[0]):
                 yield _Layer(inner, *self.span(*m.span()))
 
 
 def find_hidden_secrets(text: str) -> set[Span]:
     """Secrets inside encoded parts, at their spans in ``text``.
 
-    The worklist holds layers still to be unwrapped. A layer that was already seen at the
-    same place is not unwrapped again, so texts that decode to themselves end. Escapes are
-    replaced in the whole layer, so secrets that are written in plain are found there again,
-    at the same spans.
+    The worklist holds what is still to be unwrapped, one layer at a time. A layer that was
+    already seen at the same place is not unwrapped again, so texts that decode to themselves
+    end. Escapes are replaced in the whole layer, so secrets that are written in plain are
+    found there again, at the same spans.
     """
     found: set[Span] = set()
-    seen, work = set(), list(_Layer(text).unwrapped())
+    seen, work = set(), [_Layer(text).unwrapped()]
     while work:
-        layer = work.pop()
-        key = (layer.text, *layer.span(0, len(layer.text))) if layer.text else None
-        if key is None or key in seen:
-            continue
-        seen.add(key)
-        found.update((*layer.span(start, end), kind) for start, end, kind in find_secrets(layer.text))
-        work.extend(layer.unwrapped())
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (key := (hash(layer.text), len(layer.text), *layer.span(0, len(layer.text)))) not in seen:
+            seen.add(key)
+            found.update((*layer.span(start, end), kind) for start, end, kind in find_secrets(layer.text))
+            work.append(layer.unwrapped())
     return found
 
 

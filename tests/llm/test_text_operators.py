@@ -90,6 +90,16 @@ def test_hidden_secrets_have_their_own_spans():
         assert secrets.find_hidden_secrets(text) | set(secrets.find_secrets(text)) == both
 
 
+def test_secrets_in_packed_logs():
+    # made-up logs with colour codes, Latin-1 letters and much text before the secret
+    secret = b"password=hunter2hunter2"
+    noisy = b"\x1b[31mcaf\xe9\x1b[0m " + secret
+    long = "é line\n".encode() * 2_500_000 + secret
+    for data in (gzip.compress(noisy), noisy, gzip.compress(b"first") + gzip.compress(noisy), gzip.compress(long, 1), gzip.compress(noisy)[:-9]):
+        part = base64.b64encode(data).decode()
+        assert secrets.find_hidden_secrets(f"log {part}") == {(4, 4 + len(part), "assign")}
+
+
 def test_languages(spark):
     rng = random.Random(1)
     parts = {"xa": ["ba", "na", "ko", "mi"], "xb": ["str", "eng", "old", "urt"]}
