@@ -33,6 +33,8 @@ STEPS, PAGES_A_STEP, RATE = 160, 24, 0.02
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object",
           "select", "textarea", "canvas", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that can stand in a head; anything else ends a head whose end tag is left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Elements inside a block; all others start a new one.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
@@ -65,7 +67,15 @@ class _Blocks(HTMLParser):
             self.found.append((path, text))
         self.text.clear()
 
+    def end_head(self, tag: str = "") -> None:
+        """End an open head where ``tag``, or text, starts that cannot stand in it."""
+        names = [t for t, _ in self.open]
+        if names[-1:] == ["head"] and tag not in IN_HEAD or tag == "body" and "head" in names and "template" not in names:
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if self.silent:
+            self.end_head(tag)
         if tag not in INLINE:
             self.end_block()
         if tag == "br":
@@ -89,6 +99,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.silent and data.strip():
+            self.end_head()
         if not self.silent:
             self.text.append(data)
 

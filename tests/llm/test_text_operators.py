@@ -9,7 +9,7 @@ from urllib.parse import quote
 import pytest
 from tokenizers import Tokenizer
 
-from fixledger.llm import bpe, decontaminate, language, near, secrets, templates
+from fixledger.llm import bpe, decontaminate, language, near, secrets, templates, webpage
 from fixledger.llm.jobs import tokenizer_path
 
 DOCS = "doc_id long, text string, lang string"
@@ -100,6 +100,12 @@ def test_secrets_in_packed_logs():
         assert secrets.find_hidden_secrets(f"log {part}") == {(4, 4 + len(part), "assign")}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", "", "</head><body><p>", "<noscript><link></noscript><p>"])
+def test_pages_without_an_end_of_head(start):
+    page = f"<html><head><meta charset=utf-8><title>name</title><template><p>later</p></template>\n{start}The text</html>"
+    assert [text for _, text in webpage.blocks(page)] == ["The text"]
+
+
 def test_languages(spark):
     rng = random.Random(1)
     parts = {"xa": ["ba", "na", "ko", "mi"], "xb": ["str", "eng", "old", "urt"]}
