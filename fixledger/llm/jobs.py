@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fixledger.llm import bpe, decontaminate, katz, language, near, neighbours, secrets, templates, webpage
+from fixledger.llm import (
+    bpe, decontaminate, exact, katz, language, lexical, near, negatives, neighbours, secrets, templates, webpage)
 
 #: The tokenizer's definition in the folder that ``TOKENIZER_DIR`` names.
 TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +64,18 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     return webpage.main_texts(table(spark, folder, "pages"))
+
+
+def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents with the same text but for white space."""
+    return exact.exact_duplicates(table(spark, folder, "documents"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the documents for each benchmark item by the terms they share."""
+    return lexical.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Find hard negatives for every hundredth embedding."""
+    return negatives.embedding_negatives(table(spark, folder, "embeddings"))

@@ -17,6 +17,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Everything but ASCII letters, digits and the bytes of other characters.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _VALUE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _VALUE[65:91] = _VALUE[97:123]
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -41,9 +43,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def _hash_slice(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(texts: Sequence[bytes], gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    space = _SPACE[data]
+    space = gaps[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
     up, down = _power_tables(len(data))
@@ -68,10 +70,13 @@ def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order; a null text has none."""
+def word_hashes(texts: Sequence[str | None], gaps: np.ndarray = _SPACE) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words in order; a null text has none.
+
+    ``gaps`` says for each byte whether it separates words; a space always has to.
+    """
     for _, held in slices(texts):
-        hashes, at = _hash_slice(held)
+        hashes, at = _hash_slice(held, gaps)
         for a, b in zip(at, at[1:]):
             yield hashes[a:b]
 
