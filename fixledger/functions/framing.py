@@ -6,9 +6,6 @@ text encoded in the file's charset, so multi-byte characters count as the wire d
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SOH_SQL = "chr(1)"
 
 # Tokens: split at SOH, one trailing empty token dropped, and the value of tag 96
@@ -48,18 +45,15 @@ def tokens_sql() -> str:
 
 # For bit i, the Latin-1 characters (bytes) whose bit i is clear; deleting them with
 # translate leaves one character per byte that has the bit set.
-_CLEAR_BIT = tuple("".join(chr(v) for v in range(256) if not (v >> i) & 1) for i in range(8))
+_CLEAR_BIT = tuple("".join(f"\\u{v:04x}" for v in range(256) if not (v >> i) & 1) for i in range(8))
 
 
-def byte_sum_mod256(b: Column) -> Column:
-    """Sum of all bytes of a binary value modulo 256.
+def byte_sum_sql(latin: str) -> str:
+    """SQL for the sum of all bytes of a value modulo 256.
 
-    The bytes are viewed as Latin-1 text (one character per byte); for each bit, a
+    ``latin`` holds the bytes as Latin-1 text (one character per byte); for each bit, a
     ``translate`` that deletes the bytes without it counts the bytes with it, and the
     sum is the weighted total of those counts.
     """
-    s = F.decode(b, "ISO-8859-1")
-    total = F.lit(0).cast("long")
-    for i in range(8):
-        total = total + F.lit(1 << i) * F.length(F.translate(s, _CLEAR_BIT[i], ""))
-    return F.pmod(total, F.lit(256))
+    counts = (f"{1 << i} * length(translate({latin}, '{clear}', ''))" for i, clear in enumerate(_CLEAR_BIT))
+    return f"pmod({' + '.join(counts)}, 256)"

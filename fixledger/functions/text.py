@@ -14,11 +14,20 @@ SOH = "\x01"
 _CONTROL_CLASS = r"[\x00-\x20]"
 
 
+#: ``is_blank`` of the column ``fixMessage``, as SQL.
+IS_BLANK_SQL = r"(fixMessage IS NULL OR fixMessage RLIKE '^[\\x00-\\x20]*\\z')"
+
+
 def is_blank(c: Column) -> Column:
     """True when the message is null or holds only characters U+0000..U+0020."""
     return c.isNull() | c.rlike(rf"^{_CONTROL_CLASS}*\z")
 
 
+def sql_literal(text: str) -> str:
+    """The text as a string in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trim_controls(c: Column) -> Column:
     """Strip U+0000..U+0020 from both ends; null becomes the empty string."""
     return F.regexp_replace(F.coalesce(c, F.lit("")), rf"^{_CONTROL_CLASS}+|{_CONTROL_CLASS}+\z", "")

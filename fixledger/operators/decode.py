@@ -13,20 +13,18 @@ DUPLICATE_TAG, MISSING_REQUIRED, BAD_GROUP. ``jsonData`` is null exactly when a
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixledger.functions.framing import SOH_SQL, byte_sum_mod256, tokens_sql
-from fixledger.functions.text import is_blank, json_quoted_sql
+from fixledger.functions.framing import SOH_SQL, byte_sum_sql, tokens_sql
+from fixledger.functions.text import IS_BLANK_SQL, json_quoted_sql, sql_literal
 from fixledger.operators.dictionary import DecodePlan
 from fixledger.session import broadcast_if_small
 
-REASONS = (
-    "EMPTY", "BAD_DELIMITER", "TRUNCATED", "MALFORMED", "VERSION_MISMATCH", "BAD_BODY_LENGTH",
-    "BAD_CHECKSUM", "UNKNOWN_MSG_TYPE", "UNKNOWN_TAG", "DUPLICATE_TAG", "MISSING_REQUIRED", "BAD_GROUP",
-)
 FRAMING_REASONS = ("TRUNCATED", "MALFORMED", "BAD_BODY_LENGTH", "BAD_CHECKSUM")
 KNOWN_REASONS = ("UNKNOWN_MSG_TYPE", "UNKNOWN_TAG")
 # Reasons that stop a message before its fields can be listed.
@@ -98,56 +96,82 @@ def _group_fold_sql(with_json: bool, with_paths: bool) -> str:
     return (f"aggregate(__gtok, {init}, (a, x) -> CASE WHEN a.bad THEN a ELSE {step} END, a -> {finish})")
 
 
-def _c(sql: str) -> Column:
-    return F.expr(sql)
-
-
-def tokenize(df: DataFrame) -> DataFrame:
-    """Add framing columns: ``_blank``, ``_pipe``, ``_toks`` and the first framing verdicts."""
-    df = df.withColumn("_blank", is_blank(F.col("fixMessage")))
-    df = df.withColumn("_pipe", ~F.col("_blank") & (F.instr("fixMessage", "\x01") == 0)
-                       & (F.instr("fixMessage", "|") > 0))
-    df = df.withColumn("_toks", F.when(~F.col("_blank") & ~F.col("_pipe"), _c(tokens_sql())))
-    df = df.withColumn("_last", _c("get(_toks, size(_toks) - 1)"))
-    df = df.withColumn("_trunc", ~F.coalesce(F.col("_last").rlike(r"^10=[0-9]{3}\z"), F.lit(False)))
-    df = df.withColumn("_malformed", _c(
-        "size(_toks) < 3 OR exists(_toks, t -> NOT t rlike '^[0-9]+=') "
-        "OR substring_index(get(_toks, 0), '=', 1) != '8' OR substring_index(get(_toks, 1), '=', 1) != '9' "
-        "OR substring_index(get(_toks, 2), '=', 1) != '35'"))
-    return df
+def _framing_steps(opts: CheckOptions) -> list[tuple[str, str]]:
+    """Columns, as name and SQL, that cut ``fixMessage`` into tokens and check its frame."""
+    prefix = f"substring(fixMessage, 1, length(fixMessage) - length(_last) - IF(endswith(fixMessage, {SOH_SQL}), 1, 0))"
+    head = f"octet_length(encode(concat(get(_toks, 0), {SOH_SQL}, get(_toks, 1), {SOH_SQL}), charset))"
+    declared = r"IF(get(_toks, 1) RLIKE '^9=[0-9]+\\z', try_cast(substr(get(_toks, 1), 3) AS int), null)"
+    return [
+        ("_blank", IS_BLANK_SQL),
+        ("_pipe", f"NOT _blank AND instr(fixMessage, {SOH_SQL}) = 0 AND instr(fixMessage, '|') > 0"),
+        ("_toks", f"CASE WHEN NOT _blank AND NOT _pipe THEN {tokens_sql()} END"),
+        ("_last", "get(_toks, size(_toks) - 1)"),
+        ("_trunc", r"NOT coalesce(_last RLIKE '^10=[0-9]{3}\\z', false)"),
+        ("_malformed", "size(_toks) < 3 OR exists(_toks, t -> NOT t rlike '^[0-9]+=') "
+         "OR substring_index(get(_toks, 0), '=', 1) != '8' OR substring_index(get(_toks, 1), '=', 1) != '9' "
+         "OR substring_index(get(_toks, 2), '=', 1) != '35'"),
+        ("_parsed", "coalesce(NOT (_blank OR _pipe OR _trunc OR _malformed), false)"),
+        ("_msgType", "CASE WHEN _parsed THEN substr(get(_toks, 2), 4) END"),
+        ("_begin", "CASE WHEN _parsed THEN substr(get(_toks, 0), 3) END"),
+        ("_prefix", f"CASE WHEN _parsed AND {str(opts.body_length or opts.checksum)} THEN encode({prefix}, charset) END"),
+        ("_badLen", f"CASE WHEN _parsed THEN NOT coalesce({declared} = octet_length(_prefix) - {head}, false) END"
+         if opts.body_length else "false"),
+        ("_bytes", "decode(_prefix, 'ISO-8859-1')"),
+        ("_badSum", f"CASE WHEN _parsed THEN NOT coalesce(try_cast(substr(_last, 4) AS int) = {byte_sum_sql('_bytes')}, false) END"
+         if opts.checksum else "false"),
+    ]
+
+
+def _message_steps(opts: CheckOptions, with_json: bool, with_paths: bool) -> list[tuple[str, str]]:
+    """Columns that check a framed message against ``beginString``, ``layout`` and ``reqTags`` and decode it."""
+    texts = ("get(_jk, i)", "get(_jv, i)") if with_json else ("''", "''")
+    tokens = (
+        f"transform(_tk, (x, i) -> named_struct('tag', x.tag, 'k', {texts[0]}, 'v', {texts[1]}, "
+        "'g', coalesce(x.e.gp, cast(array() as array<int>)), 'd', coalesce(size(x.e.gp), 0), "
+        "'dl', coalesce(x.e.dlm, false), 'ct', coalesce(x.e.ctr, false), 'delim', x.e.delim, "
+        r"'cnt', IF(x.val RLIKE '^[0-9]+\\z', try_cast(x.val AS int), cast(null AS int))))")
+    fold = _group_fold_sql(with_json, with_paths).replace("__gtok", f"({tokens})")
+    steps = [
+        ("_vm", "_parsed AND NOT coalesce(_begin = beginString, false)"),
+        ("_tk0", "CASE WHEN _parsed THEN transform(_toks, t -> named_struct('tag', try_cast(substring_index(t, '=', 1) AS int), "
+         "'val', substr(t, instr(t, '=') + 1))) END"),
+        # One layout lookup per token; later checks read x.e.
+        ("_tk", "transform(_tk0, x -> named_struct('tag', x.tag, 'val', x.val, 'e', element_at(layout, coalesce(x.tag, -1))))"),
+        ("_tags", "transform(_tk, x -> x.tag)"),
+        ("_umt", "layout IS NULL"),
+        ("_ut", "exists(_tk, x -> x.tag IS NULL OR (x.tag != 10 AND x.e IS NULL))" if opts.unknown_tags else "false"),
+        ("_top", "transform(filter(_tk, x -> coalesce(size(x.e.gp) = 0, false)), x -> x.tag)"),
+        ("_dup", "size(array_distinct(_top)) < size(_top)"),
+        ("_mr", "exists(reqTags, r -> r != 10 AND NOT array_contains(_tags, r))"),
+        ("_groupish", "exists(_tk, x -> coalesce(x.e.ctr, false) OR coalesce(size(x.e.gp) > 0, false))"),
+        ("_keys", "transform(_tk, (x, i) -> coalesce(x.e.name, cast(x.tag AS string), substring_index(get(_toks, i), '=', 1)))"),
+        ("_clean", "coalesce(_parsed AND NOT (_vm OR _badLen OR _badSum OR _umt OR _ut OR _dup OR _mr), false)"),
+        ("_foldNeeded", "_clean AND (_groupish OR size(array_distinct(_keys)) != size(_keys))"),
+    ]
+    if with_json:
+        steps += [("_jk", f"CASE WHEN _foldNeeded THEN {json_quoted_sql('_keys')} END"),
+                  ("_jv", f"CASE WHEN _foldNeeded THEN {json_quoted_sql('transform(_tk, x -> x.val)')} END")]
+    steps += [
+        ("_fold", f"CASE WHEN _foldNeeded THEN {fold} END"),
+        ("reason", "CASE WHEN _blank THEN 'EMPTY' WHEN _pipe THEN 'BAD_DELIMITER' WHEN _trunc THEN 'TRUNCATED' "
+         "WHEN _malformed THEN 'MALFORMED' WHEN _vm THEN 'VERSION_MISMATCH' WHEN _badLen THEN 'BAD_BODY_LENGTH' "
+         "WHEN _badSum THEN 'BAD_CHECKSUM' WHEN _umt THEN 'UNKNOWN_MSG_TYPE' WHEN _ut THEN 'UNKNOWN_TAG' "
+         "WHEN _dup THEN 'DUPLICATE_TAG' WHEN _mr THEN 'MISSING_REQUIRED' WHEN coalesce(_fold.bad, false) THEN 'BAD_GROUP' END"),
+    ]
+    if with_json:
+        steps.append(("jsonData", "CASE WHEN reason IS NULL THEN CASE WHEN _fold IS NOT NULL THEN _fold.json "
+                      "ELSE to_json(map_from_arrays(_keys, transform(_tk, x -> x.val))) END END"))
+    if with_paths:  # without groups, every field sits outside any group
+        steps.append(("_paths", "coalesce(_fold.paths, transform(_tk, x -> cast(array() AS array<int>)))"))
+    return steps
 
 
-def _framing(df: DataFrame, opts: CheckOptions) -> DataFrame:
-    parsed = ~(F.col("_blank") | F.col("_pipe") | F.col("_trunc") | F.col("_malformed"))
-    df = df.withColumn("_parsed", F.coalesce(parsed, F.lit(False)))
-    df = df.withColumn("_msgType", F.when(F.col("_parsed"), _c("substr(get(_toks, 2), 4)")))
-    df = df.withColumn("_begin", F.when(F.col("_parsed"), _c("substr(get(_toks, 0), 3)")))
-    prefix = _c(f"substring(fixMessage, 1, length(fixMessage) - length(_last) "
-                f"- IF(endswith(fixMessage, {SOH_SQL}), 1, 0))")
-    need_bytes = opts.body_length or opts.checksum
-    if need_bytes:
-        df = df.withColumn("_prefixText", F.when(F.col("_parsed"), prefix))
-        df = df.withColumn("_prefix", _c("encode(_prefixText, charset)"))
-    if opts.body_length:
-        head = _c(f"octet_length(encode(concat(get(_toks, 0), {SOH_SQL}, get(_toks, 1), {SOH_SQL}), charset))")
-        declared = _c("try_cast(substr(get(_toks, 1), 3) as int)")
-        df = df.withColumn("_badLen", F.when(F.col("_parsed"), ~F.coalesce(
-            declared == F.octet_length("_prefix") - head, F.lit(False))))
-    else:
-        df = df.withColumn("_badLen", F.lit(False))
-    if opts.checksum:
-        stated = _c("try_cast(substr(_last, 4) as int)")
-        df = df.withColumn("_badSum", F.when(F.col("_parsed"), ~F.coalesce(
-            stated == byte_sum_mod256(F.col("_prefix")), F.lit(False))))
-    else:
-        df = df.withColumn("_badSum", F.lit(False))
+def _with(df: DataFrame, steps: list[tuple[str, str]]) -> DataFrame:
+    for name, sql in steps:
+        df = df.withColumn(name, F.expr(sql))
     return df
 
 
-def _layout_entry(attr: str) -> str:
-    return f"x.e.{attr}"
-
-
 def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(), *,
              with_json: bool = True, with_paths: bool = False) -> DataFrame:
     """Add ``reason`` (and ``jsonData``, optionally ``_paths``) to rows with fixMessage/charset/dictKey.
@@ -155,77 +179,63 @@ def classify(df: DataFrame, plan: DecodePlan, opts: CheckOptions = CheckOptions(
     Helper columns start with ``_``; callers select what they need and Catalyst prunes
     the rest.
     """
-    df = _framing(tokenize(df), opts)
+    df = _with(df, _framing_steps(opts))
     versions = broadcast_if_small(plan.versions)
     layouts = broadcast_if_small(plan.layouts.select(
         F.col("dictKey").alias("_ldict"), F.col("msgType").alias("_lmsg"), "layout", "reqTags", "msgName"))
     df = df.join(versions, "dictKey", "left")
     df = df.join(layouts, (F.col("dictKey") == F.col("_ldict")) & (F.col("_msgType") == F.col("_lmsg")), "left") \
         .drop("_ldict", "_lmsg")
-    df = df.withColumn("_vm", F.col("_parsed") & ~F.coalesce(F.col("_begin") == F.col("beginString"), F.lit(False)))
-    df = df.withColumn("_tk0", F.when(F.col("_parsed"), _c(
-        "transform(_toks, t -> named_struct('tag', try_cast(substring_index(t, '=', 1) as int), "
-        "'val', substr(t, instr(t, '=') + 1)))")))
-    # One layout lookup per token; later checks read x.e.
-    df = df.withColumn("_tk", _c(
-        "transform(_tk0, x -> named_struct('tag', x.tag, 'val', x.val, "
-        "'e', element_at(layout, coalesce(x.tag, -1))))"))
-    df = df.withColumn("_tags", _c("transform(_tk, x -> x.tag)"))
-    df = df.withColumn("_umt", F.col("layout").isNull())
-    df = df.withColumn("_ut", _c(
-        "exists(_tk, x -> x.tag IS NULL OR (x.tag != 10 AND x.e IS NULL))")
-        if opts.unknown_tags else F.lit(False))
-    df = df.withColumn("_top", _c(
-        f"transform(filter(_tk, x -> coalesce(size({_layout_entry('gp')}) = 0, false)), x -> x.tag)"))
-    df = df.withColumn("_dup", F.size(F.array_distinct("_top")) < F.size("_top"))
-    df = df.withColumn("_mr", _c("exists(reqTags, r -> r != 10 AND NOT array_contains(_tags, r))"))
-    df = df.withColumn("_groupish", _c(
-        f"exists(_tk, x -> coalesce({_layout_entry('ctr')}, false) OR coalesce(size({_layout_entry('gp')}) > 0, false))"))
-    df = df.withColumn("_keys", _c(f"transform(_tk, (x, i) -> coalesce({_layout_entry('name')}, cast(x.tag as string), "
-        "substring_index(get(_toks, i), '=', 1)))"))
-    before_group = F.col("_parsed") & ~(F.col("_vm") | F.col("_badLen") | F.col("_badSum") | F.col("_umt")
-                                         | F.col("_ut") | F.col("_dup") | F.col("_mr"))
-    df = df.withColumn("_clean", F.coalesce(before_group, F.lit(False)))
-    distinct_keys = F.size(F.array_distinct("_keys")) == F.size("_keys")
-    df = df.withColumn("_foldNeeded", F.col("_clean") & (F.col("_groupish") | ~distinct_keys))
-    fold_needed = F.col("_foldNeeded")
-    gtok = (
-        "transform(_tk, (x, i) -> named_struct('tag', x.tag, 'k', get(__jk, i), 'v', get(__jv, i), "
-        f"'g', coalesce({_layout_entry('gp')}, cast(array() as array<int>)), "
-        f"'d', coalesce(size({_layout_entry('gp')}), 0), "
-        f"'dl', coalesce({_layout_entry('dlm')}, false), 'ct', coalesce({_layout_entry('ctr')}, false), "
-        f"'delim', {_layout_entry('delim')}, "
-        "'cnt', IF(x.val rlike '^[0-9]+\\\\z', try_cast(x.val as int), cast(null as int))))"
-    )
-    if with_json:
-        gtok = gtok.replace("__jk", "_jk").replace("__jv", "_jv")
-        df = df.withColumn("_jk", F.when(fold_needed, _c(json_quoted_sql("_keys"))))
-        df = df.withColumn("_jv", F.when(fold_needed, _c(json_quoted_sql("transform(_tk, x -> x.val)"))))
-    else:
-        gtok = gtok.replace("get(__jk, i)", "''").replace("get(__jv, i)", "''")
-    fold = _group_fold_sql(with_json, with_paths).replace("__gtok", f"({gtok})")
-    df = df.withColumn("_fold", F.when(fold_needed, _c(fold)))
-    df = df.withColumn("_bg", F.coalesce(F.col("_fold.bad"), F.lit(False)))
-    reason = (
-        F.when(F.col("_blank"), "EMPTY").when(F.col("_pipe"), "BAD_DELIMITER")
-        .when(F.col("_trunc"), "TRUNCATED").when(F.col("_malformed"), "MALFORMED")
-        .when(F.col("_vm"), "VERSION_MISMATCH").when(F.col("_badLen"), "BAD_BODY_LENGTH")
-        .when(F.col("_badSum"), "BAD_CHECKSUM").when(F.col("_umt"), "UNKNOWN_MSG_TYPE")
-        .when(F.col("_ut"), "UNKNOWN_TAG").when(F.col("_dup"), "DUPLICATE_TAG")
-        .when(F.col("_mr"), "MISSING_REQUIRED").when(F.col("_bg"), "BAD_GROUP")
-    )
-    df = df.withColumn("reason", reason)
-    if with_json:
-        simple = F.to_json(F.map_from_arrays(F.col("_keys"), _c("transform(_tk, x -> x.val)")))
-        df = df.withColumn("jsonData", F.when(
-            F.col("reason").isNull(),
-            F.when(F.col("_fold").isNotNull(), F.col("_fold.json")).otherwise(simple)
-        ))
-    if with_paths:
-        # Messages without groups: every field sits outside any group.
-        df = df.withColumn("_paths", F.coalesce(F.col("_fold.paths"), _c(
-            "transform(_tk, x -> cast(array() as array<int>))")))
-    return df
+    return _with(df, _message_steps(opts, with_json, with_paths))
+
+
+_LAYOUTS = ("map<string, struct<fields: array<struct<key: int, value: struct<name: string, req: boolean, "
+            "gp: array<int>, ctr: boolean, dlm: boolean, delim: int>>>, required: array<int>>>")
+
+
+def register_decoder(spark: SparkSession, name: str, plan: DecodePlan, dict_key: str,
+                     opts: CheckOptions = CheckOptions()) -> None:
+    """Make ``name(text)`` callable in SQL: the JSON of a FIX message, null where it fails a check.
+
+    The function holds one dictionary combination of ``plan`` and works on any string column,
+    with bytes counted in UTF-8. It is an SQL function of built-in expressions, the same ones
+    that decode tables of messages, and lasts as long as the session.
+    """
+    layouts = plan.layouts.where(F.col("dictKey") == dict_key).select(
+        "msgType", F.to_json(F.struct(F.map_entries("layout").alias("fields"), F.col("reqTags").alias("required"))).alias("layout"))
+    known = "{" + ",".join(f"{json.dumps(r.msgType)}:{r.layout}" for r in layouts.collect()) + "}"
+    version = plan.versions.where(F.col("dictKey") == dict_key).first()
+    steps = [
+        ("charset", "'UTF-8'"), *_framing_steps(opts),
+        ("beginString", sql_literal(version.beginString) if version and version.beginString else "cast(null AS string)"),
+        ("_layout", f"try_element_at(from_json({sql_literal(known)}, '{_LAYOUTS}'), _msgType)"),
+        ("layout", "map_from_entries(_layout.fields)"), ("reqTags", "_layout.required"),
+        *_message_steps(opts, True, False),
+        # Spark moves no filter below a random value; there, it would compute all steps anew for each use of a column.
+        ("_decoded", "IF(isnan(rand(0)), null, jsonData)"), ("result", "_decoded")]
+    _register_steps(spark, name, steps, "result")
+
+
+def _register_steps(spark: SparkSession, name: str, steps: list[tuple[str, str]], result: str) -> None:
+    """Register ``name(fixMessage)``, which computes the columns in ``steps`` and returns ``result``.
+
+    Each level of steps is a function that hands its columns on to the next one, so Spark
+    computes every column once, as it does in a chain of projections.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in _with(spark.range(0).select(F.lit("").alias("fixMessage")), steps).schema}
+    code, level, uses = dict(steps), {"fixMessage": 0}, {}
+    for column, sql in steps:
+        uses[column] = {word for word in re.findall(r"\w+", sql) if word in level}
+        level[column] = 1 + max((level[u] for u in uses[column]), default=0)
+    body, live = code[result], uses[result]
+    for k in range(level[result] - 1, -1, -1):
+        given = sorted(live)
+        step = f"{name}_step{k + 1}"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {step}({', '.join(f'{c} {kinds[c]}' for c in given)}) "
+                  f"RETURNS {kinds[result]} RETURN {body}")
+        body = f"{step}({', '.join(code[c] if level[c] == k and k else c for c in given)})"
+        live = {u for c in given for u in (uses[c] if level[c] == k and k else {c})}
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(fixMessage STRING) RETURNS {kinds[result]} RETURN {body}")
 
 
 def decoded_rows(classified: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dictionary tables built from flattened XML with joins and a bounded expansion loop.
+"""Dictionary tables built from flattened XML and expanded layouts.
 
 All tables here derive from the dictionary files alone, a small fixed input, so they
 are cached once and broadcast (behind a size check) into the message jobs.
@@ -6,24 +6,13 @@ are cached once and broadcast (behind a size check) into the message jobs.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixledger.session import checkpointed
-from fixledger.sources.dictionaries import dictionary_elements
-
-SECTION_ORDER = {"header": 0, "body": 1, "trailer": 2}
-
-
-def _is_yes(c):
-    return F.upper(F.trim(F.coalesce(c, F.lit("N")))) == "Y"
-
-
-class DictionaryCycleError(ValueError):
-    """A dictionary whose components or groups contain each other."""
-
+from fixledger.sources.dictionaries import dictionary_elements, dictionary_layouts
 
 class Dictionaries:
     """Queryable tables over a set of dictionary files (``dict_path``, ``content``)."""
@@ -56,7 +45,7 @@ class Dictionaries:
         """One row per file: parse status, root attributes and the BeginString it implies."""
         f = self.elements.where(F.col("rowKind") == "file")
         return f.select(
-            "dictPath", "wellFormed", "bom", "root",
+            "dictPath", "wellFormed", "bom", "root", "circular",
             F.col("fixType").alias("type"), "major", "minor", "servicepack",
             (F.col("wellFormed") & (F.col("root") == "fix")).alias("usable"),
             F.when(F.col("major").isNotNull() & F.col("minor").isNotNull(),
@@ -94,97 +83,10 @@ class Dictionaries:
 
     # ----- layout expansion -----------------------------------------------------------
     def _raw_layout(self) -> tuple[DataFrame, DataFrame]:
-        """Expand components and groups of every header, trailer and message body.
-
-        Returns (frame, body): frame rows are keyed by (dictPath, tag) with section header
-        or trailer; body rows by (dictPath, msgType, tag).
-        """
-        if self._layout_parts is not None:
-            return self._layout_parts
-        elems = self._elems().join(self._usable_paths(), "dictPath", "left_semi")
-        members = elems.where(F.col("elem").isin("field", "component", "group")).select(
-            "dictPath", "ord", "parentOrd", "seq", "elem", "name", "required")
-        secs = self.elements.where(F.col("rowKind") == "section").select(
-            "dictPath", F.col("ord").alias("ownerOrd"), F.col("section").alias("root"),
-            F.lit(None).cast("string").alias("msgType"))
-        msgs = self.message_types().select(
-            "dictPath", F.col("msgOrd").alias("ownerOrd"), F.lit("body").alias("root"), "msgType")
-        owners = secs.where(F.col("root").isin("header", "trailer")).unionByName(msgs)
-        start = members.join(
-            owners, (members.dictPath == owners.dictPath) & (members.parentOrd == owners.ownerOrd)
-        ).select(
-            members.dictPath, "root", "msgType", "ord", "elem", "name", _is_yes(F.col("required")).alias("req"),
-            F.array().cast("array<string>").alias("gp"), F.array(F.col("seq")).alias("sk"),
-        )
-        comp_defs = self._section_children("components", "component").select(
-            F.col("dictPath").alias("cdPath"), F.col("name").alias("compName"), F.col("ord").alias("defOrd"))
-        children = members.select(F.col("dictPath").alias("chPath"), F.col("parentOrd").alias("pOrd"),
-                                  F.col("ord").alias("cOrd"), F.col("seq").alias("cSeq"),
-                                  F.col("elem").alias("cElem"), F.col("name").alias("cName"),
-                                  F.col("required").alias("cReq"))
-        done, frontier = [], checkpointed(start)
-        # Without a cycle, no path can pass through more elements than there are components and groups.
-        deepest = members.where("elem != 'field'").count() + 1
-        while True:
-            if len(done) > deepest:
-                raise DictionaryCycleError("a component or group contains itself: " + ", ".join(
-                    sorted(r.name for r in frontier.where("elem != 'field'").select("name").distinct().limit(5).collect())))
-            done.append(frontier.where(F.col("elem").isin("field", "group")))
-            comps = frontier.where(F.col("elem") == "component").join(
-                comp_defs, (F.col("dictPath") == F.col("cdPath")) & (F.col("name") == F.col("compName"))
-            ).withColumn("ord", F.col("defOrd")).withColumn("gpNext", F.col("gp")).drop(
-                "cdPath", "compName", "defOrd")
-            groups = frontier.where(F.col("elem") == "group").withColumn(
-                "gpNext", F.concat(F.col("gp"), F.array(F.col("name"))))
-            expand = comps.unionByName(groups)
-            nxt = checkpointed(expand.join(children, (F.col("dictPath") == F.col("chPath")) & (F.col("ord") == F.col("pOrd"))).select(
-                "dictPath", "root", "msgType", F.col("cOrd").alias("ord"), F.col("cElem").alias("elem"),
-                F.col("cName").alias("name"), (F.col("req") & _is_yes(F.col("cReq"))).alias("req"),
-                F.col("gpNext").alias("gp"), F.concat(F.col("sk"), F.array(F.col("cSeq"))).alias("sk"),
-            ))
-            if nxt.isEmpty():
-                break
-            frontier = nxt
-        flat = reduce(DataFrame.unionByName, done)
-
-        # Resolve names to tags through the same file's fields; drop what does not resolve.
-        name_tags = self.fields().where(F.col("tag").isNotNull()).groupBy("dictPath", "name").agg(
-            F.min("tag").alias("tag"))
-        name_map = name_tags.groupBy("dictPath").agg(
-            F.map_from_entries(F.collect_list(F.struct("name", "tag"))).alias("nameMap"))
-        res = flat.join(name_tags, ["dictPath", "name"]).join(name_map, "dictPath").select(
-            "dictPath", "root", "msgType", "tag", "req", "sk",
-            (F.col("elem") == "group").alias("isCounter"),
-            F.transform("gp", lambda n: F.element_at(F.col("nameMap"), n)).alias("groupPath"),
-        ).where(~F.exists("groupPath", lambda t: t.isNull()))
-        # A tag occurs once per layout: keep its first position.
-        w_first = Window.partitionBy("dictPath", "root", "msgType", "tag").orderBy("sk")
-        res = res.withColumn("_r", F.row_number().over(w_first)).where("_r = 1").drop("_r")
-        # A group's first member, in expanded document order, is its delimiter.
-        w_delim = Window.partitionBy("dictPath", "root", "msgType", "groupPath").orderBy("sk")
-        res = res.withColumn(
-            "isDelimiter", (F.size("groupPath") > 0) & (F.row_number().over(w_delim) == 1))
-        delims = res.where("isDelimiter").select(
-            F.col("dictPath").alias("dFile"), F.col("root").alias("dRoot"), F.col("msgType").alias("dMsgType"),
-            F.col("groupPath").alias("dPath"), F.col("tag").alias("delim"))
-        res = res.join(
-            delims,
-            (F.col("dictPath") == F.col("dFile")) & (F.col("root") == F.col("dRoot"))
-            & F.col("msgType").eqNullSafe(F.col("dMsgType")) & F.col("isCounter")
-            & (F.concat(F.col("groupPath"), F.array(F.col("tag"))) == F.col("dPath")),
-            "left",
-        ).drop("dFile", "dRoot", "dMsgType", "dPath")
-        frame = res.where(F.col("root") != "body").drop("msgType").withColumnRenamed("root", "section")
-        # Tag 10 always closes a message, whether or not the file declares a trailer.
-        has10 = frame.where(F.col("tag") == 10).select("dictPath")
-        tag10 = self._usable_paths().join(has10, "dictPath", "left_anti").select(
-            "dictPath", F.lit("trailer").alias("section"), F.lit(10).alias("tag"), F.lit(True).alias("req"),
-            F.array(F.lit(1 << 30)).alias("sk"), F.lit(False).alias("isCounter"),
-            F.array().cast("array<int>").alias("groupPath"), F.lit(False).alias("isDelimiter"),
-            F.lit(None).cast("int").alias("delim"))
-        frame = frame.unionByName(tag10)
-        body = res.where(F.col("root") == "body").drop("root").withColumn("section", F.lit("body"))
-        self._layout_parts = (checkpointed(frame), checkpointed(body))
+        """Expanded headers and trailers (by dictPath and tag), and bodies (by dictPath, msgType and tag)."""
+        if self._layout_parts is None:
+            rows = checkpointed(dictionary_layouts(self.source))
+            self._layout_parts = (rows.where("section != 'body'").drop("msgType"), rows.where("section = 'body'"))
         return self._layout_parts
 
     def message_layouts(self) -> DataFrame:
@@ -217,7 +119,7 @@ class Dictionaries:
         return fields.unionByName(msgs)
 
     def audit(self) -> DataFrame:
-        """Findings per file: not_well_formed, bom, wrong_root, no_major, undefined_field."""
+        """Findings per file: not_well_formed, bom, wrong_root, no_major, circular_component, undefined_field."""
         f = self.files()
         nul = F.lit(None).cast("string")
         checks = [
@@ -228,6 +130,8 @@ class Dictionaries:
                 "dictPath", F.lit("wrong_root"), F.lit("error"), nul),
             f.where(F.col("usable") & F.col("major").isNull()).select(
                 "dictPath", F.lit("no_major"), F.lit("error"), nul),
+            f.where(F.size("circular") > 0).select(
+                "dictPath", F.lit("circular_component"), F.lit("error"), F.array_join("circular", ",")),
         ]
         uses = self._elems().where(
             (F.col("elem") == "field") & F.col("section").isin("header", "trailer", "messages", "components"))
@@ -237,6 +141,14 @@ class Dictionaries:
         checks.append(undefined.select("dictPath", F.lit("undefined_field"), F.lit("error"), "detail"))
         return reduce(DataFrame.union, checks).toDF("dictPath", "check", "severity", "detail")
 
+    @cached_property
+    def errors(self) -> dict[str, list[str]]:
+        """The checks that each faulty file fails."""
+        found: dict[str, list[str]] = {}
+        for r in self.audit().where("severity = 'error'").orderBy("dictPath", "check").collect():
+            found.setdefault(r.dictPath, []).append(r.check)
+        return found
+
     def combine(self, transport: str, application: str) -> DataFrame:
         """One row per tag of either file; the transport definition wins a shared tag."""
         f = self.fields().where(F.col("dictPath").isin(transport, application) & F.col("tag").isNotNull())

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fixledger.operators.catalog import catalog_name, ensure_namespace, table_exists
+from fixledger.operators.changes import Change, change_tables, finish_changes
 from fixledger.session import checkpointed
 
 MESSAGE_COLUMNS = ("fixMessage", "jsonData", "fixVariant", "fileName", "rowNumber", "exchange", "parsedAt")
@@ -21,24 +23,6 @@ DEFAULT_FORMAT = "parquet"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def catalog_name(spark: SparkSession, name: str) -> str:
-    """A table name the session can use: a leading catalog that is not configured is dropped."""
-    parts = name.split(".")
-    if len(parts) == 3 and not spark.conf.get(f"spark.sql.catalog.{parts[0]}", None):
-        return ".".join(parts[1:])
-    return name
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(catalog_name(spark, name))
-
-
-def ensure_namespace(spark: SparkSession, name: str) -> None:
-    parts = catalog_name(spark, name).split(".")
-    if len(parts) > 1:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
-
-
 def message_rows(routed: DataFrame) -> DataFrame:
     """Message-table shape: adds the VARIANT payload parsed from the JSON text."""
     return routed.select("fixMessage", "jsonData", F.parse_json("jsonData").alias("fixVariant"),
@@ -51,6 +35,7 @@ def _append(df: DataFrame, table: str, fmt: str, partition_by: tuple[str, ...] =
     name = catalog_name(spark, table)
     ensure_namespace(spark, name)
     if spark.catalog.tableExists(name):
+        finish_changes(spark, name)
         # Existing tables keep their own layout: insert by the table's column order.
         df.select(*spark.table(name).columns).write.insertInto(name)
         return
@@ -62,8 +47,7 @@ def _append(df: DataFrame, table: str, fmt: str, partition_by: tuple[str, ...] =
 
 def replace_rows(df: DataFrame, table: str) -> None:
     """Put ``df`` in place of all rows of an existing table, which keeps its format and partitioning."""
-    name = catalog_name(df.sparkSession, table)
-    df.select(*df.sparkSession.table(name).columns).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+    change_tables(df.sparkSession, Change(table, df))
 
 
 def new_keys_only(batch: DataFrame, table: str, keys: tuple[str, ...] = MERGE_KEY) -> DataFrame:
@@ -145,6 +129,7 @@ def read_exchange(spark: SparkSession, table: str, exchange: str) -> DataFrame:
     if not table_exists(spark, table):
         return spark.createDataFrame([], "fixMessage string, jsonData string, fileName string, rowNumber int, "
                                          "exchange string, parsedAt timestamp")
+    finish_changes(spark, table)
     df = spark.table(catalog_name(spark, table)).where(F.col("exchange") == x)
     return df.select("fixMessage", "jsonData", "fileName", "rowNumber", "exchange", "parsedAt")
 
@@ -167,6 +152,7 @@ def quarantine_sample(spark: SparkSession, table: str, exchange: str, n: int = 5
     x = exchange.strip().upper()
     if not table_exists(spark, table):
         return spark.createDataFrame([], "fileName string, rowNumber int, fixMessage string")
+    finish_changes(spark, table)
     df = spark.table(catalog_name(spark, table)).where(F.col("exchange") == x)
     return df.orderBy("fileName", "rowNumber").limit(n).select("fileName", "rowNumber", "fixMessage")
 
@@ -177,29 +163,18 @@ def data_files(spark: SparkSession, table: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).distinct()
 
 
-def compact(spark: SparkSession, table: str, target_bytes: int = DEFAULT_TARGET_BYTES,
-            partition_by: tuple[str, ...] = ()) -> DataFrame:
+def compact(spark: SparkSession, table: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Rewrite a table in place into about size/target files (one per partition value at least).
 
-    The table keeps its format, and its partitioning unless ``partition_by`` gives another.
-
-    The rows are checkpointed first, so the overwrite never reads the files it replaces.
+    The table keeps its rows, format and partitioning, also when the rewrite is stopped.
     Returns rowsBefore, rowsAfter, filesBefore, filesAfter.
     """
     name = catalog_name(spark, table)
-    partition_by = partition_by or tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()
+    finish_changes(spark, name)
     stats = data_files(spark, name).agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")).first()
     rows = spark.table(name)
     before_rows = rows.count()
-    n = max(1, math.ceil((stats.bytes or 0) / target_bytes))
-    frozen = checkpointed(rows)
-    out = frozen.repartition(n, *partition_by) if partition_by else frozen.repartition(n)
-    writer = out.write.mode("overwrite").format(described.data_type if described else DEFAULT_FORMAT)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
+    change_tables(spark, Change(name, rows, files=max(1, math.ceil((stats.bytes or 0) / target_bytes))))
     after_files = data_files(spark, name).count()
     after_rows = spark.table(name).count()
     return spark.range(1).select(

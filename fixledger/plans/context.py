@@ -15,18 +15,7 @@ from fixledger.sources.profiles import Profile, load_profiles, validate_profiles
 from fixledger.sources.tables import LandingTables, read_landing
 
 
-def dict_files_for(validated: DataFrame, profile_ids: list[int] | None = None) -> DataFrame:
-    """(dictKey, dictPath, rank) for the profiles' dictionary files; rank 0 is transport."""
-    v = validated if profile_ids is None else validated.where(F.col("profile_id").isin(profile_ids))
-    key = F.concat_ws("|", "transportDictPath", F.when(F.col("mode") == "dual", F.col("applicationDictPath")))
-    v = v.withColumn("dictKey", key)
-    transport = v.select("dictKey", F.col("transportDictPath").alias("dictPath"), F.lit(0).alias("rank"))
-    app = v.where(F.col("mode") == "dual").select(
-        "dictKey", F.col("applicationDictPath").alias("dictPath"), F.lit(1).alias("rank"))
-    return transport.unionByName(app).distinct()
-
-
-_DICTIONARIES: dict[tuple[str, str], Dictionaries] = {}
+_DICTIONARIES: dict[tuple, Dictionaries] = {}
 
 
 class LandingContext:
@@ -39,9 +28,10 @@ class LandingContext:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "LandingContext":
-        """Open a landing folder; its dictionary tables are built once per Spark application."""
+        """Open a landing folder; its dictionary tables are built anew only when a dictionary file has changed."""
         tables = read_landing(spark, folder)
-        key = (spark.sparkContext.applicationId, folder)
+        version = tables.dictionaries.agg(F.count("*"), F.bit_xor(F.xxhash64("dict_path", "content"))).first()
+        key = (spark.sparkContext.applicationId, folder, *version)
         if key not in _DICTIONARIES:
             _DICTIONARIES[key] = Dictionaries(tables.dictionaries)
         return cls(spark, tables, _DICTIONARIES[key])
@@ -56,8 +46,7 @@ class LandingContext:
 
     @cached_property
     def error_dictionaries(self) -> set[str]:
-        rows = self.dictionaries.audit().where(F.col("severity") == "error").select("dictPath").collect()
-        return {r.dictPath for r in rows}
+        return set(self.dictionaries.errors)
 
     @cached_property
     def known_dictionaries(self) -> set[str]:

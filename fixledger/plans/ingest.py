@@ -3,19 +3,22 @@
 validate the profile -> audit its dictionaries (stop on an error) -> scan files with
 file and row lineage -> classify and decode -> persist once -> summary -> append decoded
 rows (table created even when empty) -> append failed rows with reason (only when there
-are some).
+are some) -> read back how many rows the venue has stored, for the log.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger.operators import reports, sinks
+from fixledger.operators.changes import Change, change_tables, finish_changes
 from fixledger.operators.decode import CheckOptions, classify
 from fixledger.operators.dictionary import DecodePlan, Dictionaries
 from fixledger.session import checkpointed
@@ -23,6 +26,11 @@ from fixledger.sources.files import scan_profile
 from fixledger.sources.profiles import Profile, profile_from_settings
 
 
+_log = logging.getLogger(__name__)
+#: Venues that are ingested at the same time.
+VENUES_AT_ONCE = 4
+
+
 class ProfileError(ValueError):
     """The profile cannot be used as written."""
 
@@ -47,9 +55,8 @@ def check_dictionaries(dicts: Dictionaries, profile: Profile) -> None:
     missing = [p for p in paths if p not in present]
     if missing:
         raise DictionaryError(f"{profile.exchange}: dictionary not found: {', '.join(missing)}")
-    errors = dicts.audit().where((F.col("severity") == "error") & F.col("dictPath").isin(paths)).collect()
-    if errors:
-        found = "; ".join(f"{r.dictPath}: {r.check}" for r in errors)
+    found = "; ".join(f"{p}: {check}" for p in paths for check in dicts.errors.get(p, []))
+    if found:
         raise DictionaryError(f"{profile.exchange}: dictionary audit failed: {found}")
 
 
@@ -96,50 +103,52 @@ def ingest_source(spark: SparkSession, profile: Profile, source: DataFrame, plan
     sinks.write_quarantine(bad, profile.quarantine_table, fmt=fmt, merge=merge, replace=replace,
                            has_rows=summary.first().quarantineCount > 0)
     classified.unpersist()
+    _log.info("%s has %d messages stored", profile.exchange, sinks.written_count(spark, profile.target_table, profile.exchange).first().writtenCount)
     return summary
 
 
 def ingest_exchange(spark: SparkSession, profile: Profile, dicts: Dictionaries, landing_root: str = "", *,
                     merge: bool = False, replace: bool = False, fmt: str = sinks.DEFAULT_FORMAT,
-                    clock: datetime | None = None) -> DataFrame:
+                    clock: datetime | None = None, plan: DecodePlan | None = None) -> DataFrame:
     """Ingest one venue end to end; an invalid profile or a bad dictionary stops it before any log is read.
 
     Rows are added to the venue's tables; ``merge`` adds only new ones, ``replace`` leaves only this run's.
+    ``plan`` may pass on a decode plan that covers the venue.
     """
     if not profile.valid:
         raise ProfileError(f"profile {profile.profile_id}: {'; '.join(profile.problems)}")
     check_dictionaries(dicts, profile)
-    plan = profile_plan(spark, dicts, profile)
+    plan = plan or profile_plan(spark, dicts, profile)
     source = scan_profile(spark, profile, landing_root)
     return ingest_source(spark, profile, source, plan, merge=merge, replace=replace, fmt=fmt, clock=clock)
 
 
 def ingest_all(spark: SparkSession, profiles: list[Profile], dicts: Dictionaries, landing_root: str = "", *,
                merge: bool = False) -> DataFrame:
-    """Ingest every usable profile; rejected ones are reported with null counts and never stop the rest."""
-    parts = []
+    """Ingest every usable profile; rejected ones are reported with null counts and never stop the rest.
+
+    Some venues run at the same time, unless two of them write to one table.
+    """
+    usable = []
     for p in profiles:
-        status = "ok"
         try:
-            if not p.valid:
-                raise ProfileError(p.problems)
-            check_dictionaries(dicts, p)
-        except (ProfileError, DictionaryError):
-            status = "rejected"
-        ident = spark.range(1).select(F.lit(p.profile_id).cast("long").alias("profile_id"),
-                                      F.lit(p.exchange or None).cast("string").alias("exchange"),
-                                      F.lit(status).alias("status"))
-        if status == "ok":
-            summary = ingest_exchange(spark, p, dicts, landing_root, merge=merge)
-            parts.append(ident.join(summary.drop("exchange"), how="cross"))
-        else:
-            parts.append(ident.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("totalCount", "bigint"), ("successCount", "bigint"), ("quarantineCount", "bigint"),
-                ("successRate", "double"))]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            if p.valid:
+                check_dictionaries(dicts, p)
+                usable.append(p)
+        except DictionaryError as error:
+            _log.warning("%s", error)
+    plan = dicts.plan_for([p.dictionary_paths for p in usable]) if usable else None
+    tables = [t.lower() for p in usable for t in (p.target_table, p.quarantine_table)]
+
+    def load(p: Profile) -> tuple:
+        return tuple(ingest_exchange(spark, p, dicts, landing_root, merge=merge, plan=plan).first())[1:]
+
+    with ThreadPoolExecutor(VENUES_AT_ONCE if len(set(tables)) == len(tables) else 1) as pool:
+        loading = {p.profile_id: pool.submit(inheritable_thread_target(spark)(load), p) for p in usable}
+    rows = [(p.profile_id, p.exchange or None, *(("ok", *loading[p.profile_id].result()) if p in usable else ("rejected", None, None, None, None)))
+            for p in profiles]
+    return spark.createDataFrame(rows, "profile_id bigint, exchange string, status string, totalCount bigint, "
+                                       "successCount bigint, quarantineCount bigint, successRate double")
 
 
 # ----- nested configuration documents ----------------------------------------------------
@@ -245,12 +254,13 @@ def reprocess_quarantine(spark: SparkSession, profile: Profile, dicts: Dictionar
 
     Newly decoded rows are appended to the message table; the quarantine table is
     rewritten with the venue's remaining rows (carrying their new reason) and every other
-    venue's rows unchanged. Returns (reasonBefore, reasonAfter, messageCount).
+    venue's rows unchanged. A stopped run leaves both tables as they were or gets completed. Returns (reasonBefore, reasonAfter, messageCount).
     """
     now = clock or datetime.now(timezone.utc)
     qname = sinks.catalog_name(spark, profile.quarantine_table)
     if not spark.catalog.tableExists(qname):
         return spark.createDataFrame([], "reasonBefore string, reasonAfter string, messageCount bigint")
+    finish_changes(spark, qname)
     plan = profile_plan(spark, dicts, profile, [replacement])
     stored = checkpointed(spark.table(qname))
     mine = stored.where(F.col("exchange") == profile.exchange)
@@ -262,8 +272,10 @@ def reprocess_quarantine(spark: SparkSession, profile: Profile, dicts: Dictionar
         F.col("reason").alias("reasonAfter"), "jsonData"))
     moved = again.where(F.col("reasonAfter").isNull()).select(
         "fixMessage", "jsonData", "fileName", "rowNumber", "exchange", F.lit(now).alias("parsedAt"))
-    sinks.write_messages(moved, profile.target_table, partition_by=profile.partition_columns)
+    if not sinks.table_exists(spark, profile.target_table):
+        sinks.write_messages(moved.limit(0), profile.target_table, partition_by=profile.partition_columns)
     still = again.where(F.col("reasonAfter").isNotNull()).select(
         "fixMessage", "fileName", "rowNumber", "exchange", "quarantinedAt", F.col("reasonAfter").alias("reason"))
-    sinks.replace_rows(others.select(*sinks.QUARANTINE_COLUMNS).unionByName(still), qname)
+    change_tables(spark, Change(qname, others.select(*sinks.QUARANTINE_COLUMNS).unionByName(still)),
+                  Change(profile.target_table, moved, added_at="parsedAt"))
     return again.groupBy("reasonBefore", "reasonAfter").agg(F.count(F.lit(1)).alias("messageCount"))

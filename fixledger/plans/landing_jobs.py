@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.text import base_name
 from fixledger.operators import reports
-from fixledger.operators.decode import FRAMING_REASONS, KNOWN_REASONS, UNPARSEABLE, CheckOptions, check_column, decoded_rows
+from fixledger.operators.decode import FRAMING_REASONS, KNOWN_REASONS, UNPARSEABLE, CheckOptions, check_column, decoded_rows, register_decoder
 from fixledger.operators.payload import utc_time
 from fixledger.plans.context import LandingContext
-from fixledger.sources.lines import profile_files as files_of_profiles, rank_within_file
+from fixledger.sources.lines import profile_files as files_of_profiles, rank_within_file, spread
 
 # Sample fraction and seed of the onboarding trial.
 TRIAL_FRACTION = 0.01
@@ -196,6 +196,18 @@ def register_decoded_view(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def decode_from_sql(spark: SparkSession, folder: str, exchange: str | None = None) -> DataFrame:
+    """Decode every line of the landing area with one venue's decoder, called by name in SQL.
+
+    The decoder, ``parseUDF_<exchange>``, then works on any string column for the rest of the
+    session. The first usable profile's unless named.
+    """
+    ctx = _ctx(spark, folder)
+    p = ctx.exchange_profile(exchange) if exchange else ctx.usable_profiles()[0]
+    register_decoder(spark, f"parseUDF_{p.exchange}", ctx.plan([p]), p.dict_key)
+    return spark.sql(f"SELECT line_id, parseUDF_{p.exchange}(value) AS jsonData FROM {{lines}}", lines=spread(ctx.tables.lines))
+
+
 def route_success(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded source rows in the message-table shape, stamped with venue and one parse time."""
     ctx = _ctx(spark, folder)
@@ -349,12 +361,12 @@ def pick_dictionary(spark: SparkSession, folder: str, exchange: str | None = Non
         F.sum("n").cast("long").alias("totalCount"),
         F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(0)).cast("long").alias("decodedCount"),
         reports.top_reason(F.col("reason"), F.col("n")).alias("topReason"))
-    files = ctx.dictionaries.files().select(F.col("dictPath").alias("dictKey"), "wellFormed")
+    files = ctx.dictionaries.files().select(F.col("dictPath").alias("dictKey"), (F.col("usable") & F.col("major").isNotNull()).alias("loads"))
     out = cand.join(agg, "dictKey", "left").join(files, "dictKey", "left").select(
         F.col("dictKey").alias("dictPath"),
         F.coalesce("totalCount", F.lit(0)).cast("long").alias("totalCount"),
-        F.when(F.col("wellFormed"), F.coalesce("decodedCount", F.lit(0))).otherwise(0).cast("long").alias("decodedCount"),
-        F.when(F.col("wellFormed"), F.col("topReason")).alias("topReason"))
+        F.when(F.col("loads"), F.coalesce("decodedCount", F.lit(0))).otherwise(0).cast("long").alias("decodedCount"),
+        F.when(F.col("loads"), F.col("topReason")).alias("topReason"))
     out = out.withColumn("successRate", reports.percent(F.col("decodedCount"), F.col("totalCount")))
     w = Window.orderBy(F.desc("decodedCount"), "dictPath")
     return out.withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -438,11 +450,11 @@ FROM p JOIN landed_files f
  AND regexp_matches(regexp_extract(f.file_path, '([^/]*)$', 1), p.name_re)
 """
 
-# Raw source rows per valid venue: every text line, CSV lines that are not empty.
-INGEST_COUNT_SQL = f"""
+# Raw source rows per valid venue: every text line, CSV lines that are not blank.
+INGEST_COUNT_SQL = rf"""
 WITH pf AS ({_PROFILE_FILES_SQL})
 SELECT pf.exchange, CAST(count(l.line_id) AS BIGINT) AS ingestedCount
-FROM pf LEFT JOIN log_lines l ON l.file_id = pf.file_id AND (pf.fmt <> 'csv' OR l.value <> '')
+FROM pf LEFT JOIN log_lines l ON l.file_id = pf.file_id AND (pf.fmt <> 'csv' OR regexp_matches(l.value, '[^\x00-\x20]'))
 GROUP BY pf.exchange
 """
 

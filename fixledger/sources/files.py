@@ -8,11 +8,13 @@ has splits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fixledger.functions.text import base_name
+from fixledger.functions.text import base_name, is_blank
 from fixledger.session import broadcast_if_small
 from fixledger.sources.lines import csv_field
 from fixledger.sources.profiles import Profile
@@ -27,9 +29,9 @@ def _logical_path(uri, strip_prefix: str | None):
     return path
 
 
-def read_lines(spark: SparkSession, path: str, *, glob: str | None = None, encoding: str = "UTF-8",
+def read_lines(spark: SparkSession, path: str | list[str], *, glob: str | None = None, encoding: str = "UTF-8",
                strip_prefix: str | None = None) -> DataFrame:
-    """Lines of every file under ``path`` (a folder or glob) as (filePath, _split, value).
+    """Lines of every file under ``path`` (a folder, glob or list of files) as (filePath, _split, value).
 
     Bytes are decoded in ``encoding``; LF and CRLF terminators are both removed. A path that
     matches nothing has no lines.
@@ -83,7 +85,7 @@ def number_lines(spark: SparkSession, path: str, *, strip_prefix: str | None = N
     return numbered.select("filePath", "rowNumber", "value")
 
 
-def scan_text(spark: SparkSession, path: str, *, glob: str | None = None, encoding: str = "UTF-8",
+def scan_text(spark: SparkSession, path: str | list[str], *, glob: str | None = None, encoding: str = "UTF-8",
               strip_prefix: str | None = None) -> DataFrame:
     """Text logs, one message per line, blank lines kept: filePath, fixMessage, fileName, rowNumber."""
     lines = read_lines(spark, path, glob=glob, encoding=encoding, strip_prefix=strip_prefix)
@@ -92,30 +94,43 @@ def scan_text(spark: SparkSession, path: str, *, glob: str | None = None, encodi
                       base_name(F.col("filePath")).alias("fileName"), "rowNumber")
 
 
-def scan_csv(spark: SparkSession, path: str, *, column: str = "_c11", glob: str | None = None,
+def scan_csv(spark: SparkSession, path: str | list[str], *, column: str = "_c11", glob: str | None = None,
              encoding: str = "UTF-8", strip_prefix: str | None = None) -> DataFrame:
     """Headerless CSV logs; field ``column`` of each record is the message.
 
-    Every line is one RFC 4180 record of string fields; empty lines are no records and are
-    not numbered. A missing or unquoted-empty field gives a null message.
+    Every line is one RFC 4180 record of string fields; lines that are empty or hold only
+    characters U+0000 to U+0020 are no records and are not numbered. A missing or unquoted-empty field gives a null message.
     """
     index = int(column.lstrip("_c"))
     lines = read_lines(spark, path, glob=glob, encoding=encoding, strip_prefix=strip_prefix)
-    lines = lines.where(F.col("value") != "")
+    lines = lines.where(~is_blank(F.col("value")))
     out = number_by_split(lines)
     return out.select("filePath", csv_field(F.col("value"), F.lit(index), index).alias("fixMessage"),
                       base_name(F.col("filePath")).alias("fileName"), "rowNumber", "value")
 
 
+def landed_files(spark: SparkSession, profile: Profile, landing_root: str = "") -> DataFrame:
+    """The files that ``scan_profile`` reads: filePath, fileName, landedAt.
+
+    They are listed like Spark lists them for a scan, but with the empty ones, which a scan leaves out.
+    """
+    root = landing_root.rstrip("/")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}{profile.source_path}/{profile.file_glob}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    rows = [(f.getPath().toUri().getPath().removeprefix(root), f.getModificationTime()) for f in found if f.isFile()]
+    return spark.createDataFrame(rows, "filePath string, millis long").select(
+        "filePath", base_name(F.col("filePath")).alias("fileName"), F.timestamp_millis("millis").alias("landedAt"))
+
+
 def scan_profile(spark: SparkSession, profile: Profile, landing_root: str = "", *,
-                 name_filter: bool = True) -> DataFrame:
+                 name_filter: bool = True, paths: list[str] | None = None) -> DataFrame:
     """Source rows of one venue: its folders, its file-name pattern, its encoding.
 
     ``landing_root`` is where the profile's absolute landing paths are mounted; it is
-    removed again from the reported ``filePath``.
+    removed again from the reported ``filePath``. ``paths`` picks single files by ``filePath``.
     """
     root = landing_root.rstrip("/")
-    path = root + profile.source_path
+    path = root + profile.source_path if paths is None else [root + re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths]
     glob = profile.file_glob if name_filter else None
     if profile.is_csv:
         df = scan_csv(spark, path, column=profile.csv_fix_column, glob=glob, encoding=profile.encoding,

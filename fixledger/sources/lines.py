@@ -1,7 +1,7 @@
 """Message rows straight from the landing tables (``landed_files`` + ``log_lines``).
 
 Each line of a file a profile selects becomes a message row: the line itself for text
-venues, or one field of the line read as an RFC 4180 CSV record for CSV venues (empty
+venues, or one field of the line read as an RFC 4180 CSV record for CSV venues (blank
 lines are no records). Rows keep ``line_id`` as their key and the file's lineage.
 """
 
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixledger.functions.text import base_name, folder_glob_regex, name_glob_regex
+from fixledger.functions.text import base_name, folder_glob_regex, is_blank, name_glob_regex
 from fixledger.session import broadcast_if_small
 from fixledger.sources.profiles import Profile
 
@@ -82,7 +82,7 @@ def message_rows(files: DataFrame, lines: DataFrame, profiles: list[Profile]) ->
     if csv_profiles:
         max_index = max(p.csv_index for p in csv_profiles)
         msg = F.when(F.col("isCsv"), csv_field(F.col("value"), F.col("csvIndex"), max_index)).otherwise(F.col("value"))
-        rows = rows.where(~F.col("isCsv") | (F.col("value") != ""))
+        rows = rows.where(~F.col("isCsv") | ~is_blank(F.col("value")))
     else:
         msg = F.col("value")
     return rows.select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fixledger.functions.text import base_name
+from fixledger.functions.text import base_name, is_blank
 from fixledger.operators import reports, sinks
 from fixledger.operators.decode import classify
 from fixledger.operators.dictionary import Dictionaries
@@ -32,7 +32,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def _file_stream(spark: SparkSession, profile: Profile, landing_root: str) -> DataFrame:
     root = landing_root.rstrip("/")
-    raw = (spark.readStream.format("text").option("pathGlobFilter", profile.file_glob)
+    # Files may land with old times, so the stream must not leave out any for their age.
+    raw = (spark.readStream.format("text").option("pathGlobFilter", profile.file_glob).option("maxFileAge", "36500d")
            .load(root + profile.source_path))
     value = F.col("value") if profile.encoding.upper() in ("UTF-8", "UTF8") else \
         F.decode(F.col("value").cast("binary"), profile.encoding)
@@ -45,7 +46,7 @@ def _source_rows(batch: DataFrame, profile: Profile) -> DataFrame:
     """Message rows of one micro-batch with file lineage and row numbers."""
     lines = batch
     if profile.is_csv:
-        lines = lines.where(F.col("value") != "")
+        lines = lines.where(~is_blank(F.col("value")))
     rows = number_by_split(lines)
     msg = csv_field(F.col("value"), F.lit(profile.csv_index), profile.csv_index) if profile.is_csv \
         else F.col("value")
@@ -137,15 +138,17 @@ def incremental_counts(spark: SparkSession, profiles: list[Profile], dicts: Dict
     for p in profiles:
         s = _file_stream(spark, p, landing_root)
         if p.is_csv:
-            s = s.where(F.col("value") != "")
+            s = s.where(~is_blank(F.col("value")))
         msg = csv_field(F.col("value"), F.lit(p.csv_index), p.csv_index) if p.is_csv else F.col("value")
         streams.append(s.select(msg.alias("fixMessage"), F.lit(p.exchange).alias("exchange"),
                                 F.lit(p.encoding).alias("charset"), F.lit(plan_key(p)).alias("dictKey")))
     rows = reduce(DataFrame.unionByName, streams)
     counts = reports.counts_by(classify(rows, plan, with_json=False), ["exchange"])
 
+    venues = spark.createDataFrame([(p.exchange,) for p in profiles], "exchange string").distinct()
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        venues.join(batch, "exchange", "left").na.fill(0).write.mode("overwrite").parquet(output_path)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -2,12 +2,11 @@
 
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from fixledger.functions.text import json_quoted_sql
 from fixledger.operators import sinks
-from fixledger.operators.dictionary import Dictionaries, DictionaryCycleError
+from fixledger.operators.dictionary import Dictionaries
 from fixledger.sources.files import scan_text
 
 
@@ -36,14 +35,13 @@ def _dictionary(components: str) -> str:
         <components>{components}</components><fields><field number="58" name="Text" type="STRING"/></fields></fix>"""
 
 
-def _layouts(spark, xml: str):
-    row = [("/d.xml", bytearray(xml.encode()), None)]
-    return Dictionaries(spark.createDataFrame(row, "dict_path string, content binary, modified_at timestamp")).message_layouts()
-
-
-def test_components_nest_deeply_and_cycles_are_reported(spark):
+def test_components_nest_deeply_and_cycles_stay_in_their_file(spark):
     chain = "".join(f'<component name="C{k}"><component name="C{k + 1}" required="Y"/></component>' for k in range(30))
     chain += '<component name="C30"><field name="Text" required="Y"/></component>'
-    assert {r.tag: r.required for r in _layouts(spark, _dictionary(chain)).collect()}[58]
-    with pytest.raises(DictionaryCycleError):
-        _layouts(spark, _dictionary('<component name="C0"><component name="C0" required="Y"/></component>'))
+    circle = ('<component name="C0"><field name="Text" required="N"/><group name="Text"><component name="C1"/></group></component>'
+              '<component name="C1"><component name="C0"/><component name="C0"/></component>')
+    rows = [(path, bytearray(_dictionary(xml).encode())) for path, xml in (("/deep.xml", chain), ("/circle.xml", circle))]
+    found = Dictionaries(spark.createDataFrame(rows, "dict_path string, content binary"))
+    assert {(r.dictPath, r.tag): r.required for r in found.message_layouts().collect()} == {
+        ("/deep.xml", 58): True, ("/deep.xml", 10): True, ("/circle.xml", 10): True}
+    assert [tuple(r) for r in found.audit().collect()] == [("/circle.xml", "circular_component", "error", "C0,C1")]
