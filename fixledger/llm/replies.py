@@ -5,7 +5,8 @@ from the root to each leaf, so a thread of a thousand replies takes ten joins. T
 tree are ranked by the mean score of their messages, and each chosen path becomes one text.
 
 A turn is written as ``<|role|>`` and its text, closed by ``<|end|>``. Inside texts and roles
-``\\`` is doubled and ``<|`` becomes ``<\\|``, so no text can open or close a turn.
+``\\`` is doubled and ``<|`` becomes ``<\\|``, so no text can open or close a turn; in roles,
+``|>`` becomes ``|\\>`` as well.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit(OPEN)), F.lit("\\\\"), F.lit("\\"))
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit(CLOSE), F.lit("|\\>"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit("|\\>"), F.lit(CLOSE)))
+
+
 def _paths(messages: DataFrame, branches: int | None) -> DataFrame:
     """``tree, leaf, node, height`` of the messages on each chosen path; the leaf has height 0."""
     replies = messages.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
@@ -38,7 +47,9 @@ def _paths(messages: DataFrame, branches: int | None) -> DataFrame:
                   "replies")
     steps = [step]
     finished = step.where("up is null")
-    while not (climbing := step.where("up is not null")).isEmpty():
+    largest = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    # Whoever has climbed further than a tree can be high goes round in a circle.
+    while 2 ** (len(steps) - 1) <= largest and not (climbing := step.where("up is not null")).isEmpty():
         further = climbing.union(finished).select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                                               F.col("total").alias("more"), F.col("length").alias("longer"))
         step = stored(climbing.join(further, ["tree", "up"]).select(
@@ -65,10 +76,10 @@ def format_trees(messages: DataFrame, branches: int | None = None) -> DataFrame:
     tree. ``learned`` lists where the assistant's texts stand in ``text``: ``start`` counts
     code points from 0, ``size`` their number. A message whose parent is null or missing is a
     root. Null texts and roles are empty, null scores zero. Messages that reply to each other
-    in a circle hang on no root and must not occur.
+    in a circle hang on no root; they and the replies to them are left out.
     """
     path = _paths(messages, branches).join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
-    head = F.concat(F.lit(OPEN), escape(F.coalesce("role", F.lit(""))), F.lit(CLOSE))
+    head = F.concat(F.lit(OPEN), escape_role(F.coalesce("role", F.lit(""))), F.lit(CLOSE))
     body = escape(F.coalesce("text", F.lit("")))
     turns = path.select("tree", "leaf", F.struct(-F.col("height"), head.alias("head"), body.alias("body"),
                                                  (F.col("role") == LEARNED_ROLE).alias("learned")).alias("turn"))
@@ -86,8 +97,8 @@ def read_turns(text: Column) -> Column:
     """The turns of a formatted conversation as an array of ``role, text``."""
     parts = F.filter(F.split(text, r"<\|end\|>"), lambda part: part != "")
     return F.transform(parts, lambda part: F.struct(
-        unescape(F.substring_index(F.substr(part, F.lit(len(OPEN) + 1)), CLOSE, 1)).alias("role"),
-        unescape(F.substr(part, F.locate(CLOSE, part) + len(CLOSE))).alias("text")))
+        unescape_role(F.substring_index(F.substr(part, F.lit(len(OPEN) + 1)), CLOSE, 1)).alias("role"),
+        unescape(F.substr(part, F.locate(CLOSE, part, len(OPEN) + 1) + len(CLOSE))).alias("text")))
 
 
 def read_learned(text: Column, learned: Column) -> Column:

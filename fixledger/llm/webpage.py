@@ -30,13 +30,14 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 192, 16, 16
 STEPS, PAGES_A_STEP, RATE = 160, 24, 0.02
 
 #: Elements without text of the page, and those that have no end tag.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object",
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "annotation", "annotation-xml", "iframe", "object",
           "select", "textarea", "canvas", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that can stand in a head; anything else ends a head whose end tag is left out.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Elements inside a block; all others start a new one.
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
+INLINE = {"annotation", "annotation-xml", "math", "mfrac", "mi", "mn", "mo", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "semantics",
+          "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that an opening tag of the same kind ends.

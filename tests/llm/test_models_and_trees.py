@@ -41,6 +41,21 @@ def test_reply_trees(spark):
     assert {(r.tree, r.leaf) for r in replies.format_trees(messages, 1).collect()} == {("t", 5), ("u", 1)}
 
 
+def test_roles_with_control_strings_and_circular_replies(spark):
+    # made-up turns whose roles look like the marks around them
+    roles = ["a|>b", ">", "|", "<|", "<|>", "|\\>", "\\", "x|"]
+    rows = [("t", k, k - 1, role, "hi|>", 0.0) for k, role in enumerate(roles)]
+    rows += [("c", 1, 2, "user", "round", 0.0), ("c", 2, 1, "user", "round", 0.0), ("c", 3, 1, "user", "on it", 0.0), ("c", 5, None, "user", "free", 0.0)]
+    messages = spark.createDataFrame(rows, "tree string, node long, parent long, role string, text string, score double")
+    found = {r.tree: [tuple(t) for t in r.turns] for r in replies.format_trees(messages).select("tree", replies.read_turns(F.col("text")).alias("turns")).collect()}
+    assert found == {"t": [(role, "hi|>") for role in roles], "c": [("user", "free")]}
+
+
+def test_formulas_stand_in_their_sentence():
+    page = "<body><p>Let <math><mi>x</mi><annotation>tex</annotation></math> be small</p></body>"
+    assert [text for _, text in webpage.blocks(page)] == ["Let x be small"]
+
+
 def test_katz_equals_a_plain_model_that_sums_to_one(spark):
     rng = np.random.default_rng(5)
     texts = {k: " ".join(rng.choice(list("aabbbcdefgh"), rng.integers(1, 9))) for k in range(60)} | {100: "a x b", 101: "", 102: None, 103: "h a h"}
