@@ -2,7 +2,7 @@
 
 A rolling hash over the bytes cuts each text into chunks whose borders depend on the content
 alone, so a passage copied into many documents gives the same chunks in each. A chunk is
-encoded the first time a worker process meets it. Words cut by a border are then encoded anew from both
+encoded the first time a task meets it. Words cut by a border are then encoded anew from both
 sides of it, over as many chunks as it takes to reach white space, where the tokenizer starts
 afresh; from there on, the tokens agree with those of the whole text.
 """
@@ -10,7 +10,6 @@ afresh; from there on, the tokens agree with those of the whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
@@ -22,8 +21,10 @@ from tokenizers import Tokenizer
 
 #: Chunks are cut where this many low bits of the hash are zero: every 512 bytes on average.
 CUT_BITS = 9
-#: Characters of chunks and number of words whose tokens a Python worker keeps for reuse.
-KEPT_CHUNK_CHARS, KEPT_WORDS = 12_000_000, 600_000
+#: Characters of chunks, and bytes of words with their tokens, that a task keeps for reuse.
+KEPT_CHUNK_CHARS, KEPT_WORD_BYTES = 12_000_000, 120_000_000
+#: What a word takes besides its characters and tokens.
+_WORD_BYTES = 200
 #: Documents with more characters than this together are not encoded in one step.
 STEP_CHARS = 3_000_000
 
@@ -56,16 +57,17 @@ class ChunkEncoder:
         self.words: dict[str, tuple[int, ...]] = {"": ()}
         self.older: dict[str, tuple[int, ...]] = {}
         self.names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
-        self.chars = 0
+        self.chars = self.word_bytes = 0
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > KEPT_WORDS // 2:  # words that are met again move on to the new half
-            self.words, self.older = {"": ()}, self.words
+        if self.word_bytes > KEPT_WORD_BYTES // 2:  # words that are met again move on to the new half
+            self.words, self.older, self.word_bytes = {"": ()}, self.words, 0
         new = []
         for word in words:
             if word not in self.words:
                 if word in self.older:
                     self.words[word] = self.older[word]
+                    self.word_bytes += _WORD_BYTES + 10 * len(word)
                 else:
                     new.append(word)
         for at in range(0, len(new), 20_000):  # many words in one call, told apart by where their tokens start
@@ -74,6 +76,7 @@ class ChunkEncoder:
             ids, starts = coded.ids, [start for start, _ in coded.offsets]
             borders = np.searchsorted(starts, np.cumsum([0, *(len(w) + 1 for w in part)])).tolist()
             self.words.update((w, tuple(ids[a:b])) for w, a, b in zip(part, borders, borders[1:]))
+            self.word_bytes += sum(_WORD_BYTES + 10 * len(w) for w in part)
 
     def _ids(self, words: list[str]) -> np.ndarray:
         return np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
@@ -118,12 +121,6 @@ class ChunkEncoder:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@lru_cache(1)
-def _encoder(definition: str) -> ChunkEncoder:
-    """The worker process's encoder, kept from task to task."""
-    return ChunkEncoder(definition)
-
-
 def _steps(texts: list[str]) -> Iterator[list[str]]:
     held, size = [], 0
     for text in texts:
@@ -147,7 +144,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = ChunkEncoder(shared.value)
         for batch in batches:
             ids = iter(batch.column("doc_id"))
             for texts in _steps([t or "" for t in batch.column("text").to_pylist()]):
