@@ -76,27 +76,29 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` count as one document. Blank lines always stay. A null text stays null
     and has no lines; a text may become empty where all its lines are known from before.
     """
+    taken = {c.lower() for c in docs.columns}
+    in_lines, in_parts, kept_lines = ("_" * len(max(taken, key=len)) + name for name in ("lines", "parts", "kept"))
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     whole = stored(_recurring(stored(_templates(lines.withColumn("unit", F.col("line"))), "lines")), "recurring-lines")
     sentences = _templates(lines.select("doc_id", "line", F.explode(_pieces(F.col("line"))).alias("unit"))).where("not short")
     left = sentences.join(whole.withColumnRenamed("unit", "line"), ["doc_id", "line"], "left_anti")
     parts = _recurring(stored(left, "sentences"))
     dropped = (whole.withColumn("part", F.lit(False)).union(parts.withColumn("part", F.lit(True)))
-               .groupBy("doc_id").agg(F.collect_set(F.when(~F.col("part"), F.col("unit"))).alias("_lines"),
-                                      F.collect_set(F.when(F.col("part"), F.col("unit"))).alias("_parts")))
+               .groupBy("doc_id").agg(F.collect_set(F.when(~F.col("part"), F.col("unit"))).alias(in_lines),
+                                      F.collect_set(F.when(F.col("part"), F.col("unit"))).alias(in_parts)))
 
     def shortened(line: Column) -> Column:
         """The line without its dropped sentences, or null where nothing is left of it."""
         pieces = _pieces(line)
-        kept = F.filter(pieces, lambda piece: ~F.array_contains("_parts", F.xxhash64(piece)))
+        kept = F.filter(pieces, lambda piece: ~F.array_contains(in_parts, F.xxhash64(piece)))
         rest = F.rtrim(F.array_join(kept, ""), F.lit(_SPACE))
         return F.when(F.size(kept) == F.size(pieces), line).when(rest != "", rest)
 
     split = F.split("text", "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_lines", F.xxhash64(line)))
-    kept = F.when(F.size("_parts") == 0, kept).otherwise(F.filter(F.transform(kept, shortened), lambda line: line.isNotNull()))
-    return (docs.join(dropped, "doc_id", "left").withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
+    kept = F.filter(split, lambda line: ~F.array_contains(in_lines, F.xxhash64(line)))
+    kept = F.when(F.size(in_parts) == 0, kept).otherwise(F.filter(F.transform(kept, shortened), lambda line: line.isNotNull()))
+    return (docs.join(dropped, "doc_id", "left").withColumn(kept_lines, F.when(F.col(in_lines).isNotNull(), kept))
             .withColumns({"n_lines": F.greatest(F.coalesce(F.size(split), F.lit(0)), F.lit(0)),
-                          "n_dropped": F.when(F.col("_kept").isNull(), 0).otherwise(F.size(split) - F.size("_kept")),
-                          "text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))})
+                          "n_dropped": F.when(F.col(kept_lines).isNull(), 0).otherwise(F.size(split) - F.size(kept_lines)),
+                          "text": F.when(F.col(kept_lines).isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))})
             .select(*docs.drop("n_lines", "n_dropped").columns, "n_lines", "n_dropped"))

@@ -134,6 +134,14 @@ def test_sentences_recur_inside_other_lines(spark):
                      3: ("\nShort own line", 3, 1)}
 
 
+def test_extra_columns_stay_whatever_their_names(spark):
+    rows = [(k, "one line that both of these documents have in them", 7, "x", None, 5) for k in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _lines int, _Parts string, _kept string, n_lines int")
+    found = templates.drop_recurring_lines(docs)
+    assert found.columns == ["doc_id", "text", "_lines", "_Parts", "_kept", "n_lines", "n_dropped"]
+    assert sorted(map(tuple, found.collect())) == [(1, rows[0][1], 7, "x", None, 1, 0), (2, "", 7, "x", None, 1, 1)]
+
+
 def test_indented_lines_recur(spark):
     line = "\tthis file may be used by all who keep this notice"
     rows = [(1, line, None), (2, f"own\n{line}\n\t\n\t{line} \r", None)]
