@@ -148,7 +148,11 @@ def incremental_counts(spark: SparkSession, profiles: list[Profile], dicts: Dict
     venues = spark.createDataFrame([(p.exchange,) for p in profiles], "exchange string").distinct()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        venues.join(batch, "exchange", "left").na.fill(0).write.mode("overwrite").parquet(output_path)
+        batch.write.mode("overwrite").parquet(output_path)
+        counted = spark.read.schema(batch.schema).parquet(output_path)
+        silent = venues.join(counted, "exchange", "left_anti")
+        none = [F.lit(0).cast(f.dataType).alias(f.name) for f in batch.schema if f.name != "exchange"]
+        silent.select("exchange", *none).write.mode("append").parquet(output_path)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
