@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fixledger.functions.text import base_name
@@ -21,6 +21,7 @@ from fixledger.operators.decode import FRAMING_REASONS, KNOWN_REASONS, UNPARSEAB
 from fixledger.operators.payload import utc_time
 from fixledger.plans.context import LandingContext
 from fixledger.sources.lines import profile_files as files_of_profiles, rank_within_file, spread
+from fixledger.sources.profiles import Profile
 
 # Sample fraction and seed of the onboarding trial.
 TRIAL_FRACTION = 0.01
@@ -341,6 +342,38 @@ def onboarding_trial(spark: SparkSession, folder: str, fraction: float = TRIAL_F
                       reports.percent(F.col("successCount"), F.col("totalCount")).alias("successRate"))
 
 
+def onboarding_trial_by_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every venue before its first ingest: what is wrong with its settings and dictionaries, and how its messages decode.
+
+    All messages are decoded, and nothing is stored. A venue with problems is ``rejected`` and has
+    no counts. Problems of a dictionary read ``path: check``, or ``path: missing``.
+    """
+    ctx = _ctx(spark, folder)
+
+    def problems(p: Profile) -> list[str]:
+        return [*p.problems, *sorted({f"{d}: {check}" for d in p.dictionary_paths if d for check in (
+            ctx.dictionaries.errors.get(d, []) if d in ctx.known_dictionaries else ["missing"])})]
+
+    found = [(p.profile_id, p.exchange or None, problems(p)) for p in ctx.profiles]
+    venues = spark.createDataFrame(found, "profile_id long, exchange string, problems array<string>").withColumn(
+        "status", F.when(F.size("problems") == 0, "ok").otherwise("rejected"))
+    usable = ctx.usable_profiles()
+    if usable:
+        files = files_of_profiles(ctx.tables.files, usable).groupBy("profile_id").agg(F.count("*").alias("files"))
+        per = ctx.classified(usable).groupBy("profile_id", "reason").agg(F.count("*").alias("n"))
+        counts = per.groupBy("profile_id").agg(F.sum("n").alias("total"), F.sum(F.when(F.col("reason").isNull(), F.col("n"))).alias("good"),
+                                               reports.top_reason(F.col("reason"), F.col("n")).alias("topReason"))
+        venues = venues.join(files, "profile_id", "left").join(counts, "profile_id", "left")
+    else:
+        venues = venues.selectExpr("*", "0L AS files", "0L AS total", "0L AS good", "cast(null AS string) AS topReason")
+
+    def count(name: str) -> Column:
+        return F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).cast("long")
+
+    return venues.select("profile_id", "exchange", "status", "problems", count("files").alias("fileCount"), count("total").alias("totalCount"),
+                         count("good").alias("successCount"), reports.percent(count("good"), count("total")).alias("successRate"), "topReason")
+
+
 def pick_dictionary(spark: SparkSession, folder: str, exchange: str | None = None,
                     candidates: list[str] | None = None) -> DataFrame:
     """Rank candidate dictionaries (default: every dictionary file) by decoded rows of one venue."""

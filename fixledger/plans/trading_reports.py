@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fixledger.operators.components import components
-from fixledger.operators.decode import decoded_rows
+from fixledger.operators.decode import classify, decoded_rows
 from fixledger.operators.payload import utc_time
 from fixledger.plans.context import LandingContext
-from fixledger.session import checkpointed
+from fixledger.session import broadcast_if_small, checkpointed
 
 # Sequence numbers are first merged within ranges of this width, so a busy session is shared by many tasks.
 SEQUENCE_RANGE = 100_000
@@ -122,6 +122,23 @@ def _tag(number: int) -> Column:
     return F.substr(found, F.lit(start + 1), F.char_length(found) - (start + 1))
 
 
+def _number(tag: int) -> Column:
+    return F.when(_tag(tag).rlike(r"^[0-9]{1,18}\z"), _tag(tag).cast("long"))
+
+
+def _session_rows(ctx: LandingContext) -> DataFrame:
+    """All message rows with their text as ``message``, pipes repaired, and the session and number that they name.
+
+    Rows that fail the decode count too, since they did arrive; those without a session or number are left out.
+    """
+    text = F.col("fixMessage")
+    repaired = F.when(text.contains("\x01"), text).otherwise(F.replace(text, F.lit("|"), F.lit("\x01")))
+    # Spark copies no expression across an explode, so the text is read once, not for each tag.
+    return (ctx.rows(ctx.valid_profiles()).select("*", F.explode(F.array(F.concat(F.lit("\x01"), repaired))).alias("message"))
+            .withColumns({"senderCompID": _tag(49), "targetCompID": _tag(56), "sessionDate": F.substring(_tag(52), 1, 8), "seq": _number(34)})
+            .dropna(subset=["senderCompID", "targetCompID", "sessionDate", "seq"]))
+
+
 def _runs(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Merge spans (``fromSeq, toSeq``) that touch or overlap into maximal runs."""
     in_order = Window.partitionBy(*keys).orderBy("fromSeq", "toSeq")
@@ -134,23 +151,13 @@ def _runs(spans: DataFrame, keys: list[str]) -> DataFrame:
 def session_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing sequence numbers and resends of each venue session, to spot lost messages.
 
-    Messages that fail the decode count too, since they did arrive. A gap fill covers all the
-    numbers that it skips.
+    Messages that fail the decode count too. A gap fill covers all the numbers that it skips.
     """
-    ctx = LandingContext.open(spark, folder)
-    text = F.col("fixMessage")
-    repaired = F.when(text.contains("\x01"), text).otherwise(F.replace(text, F.lit("|"), F.lit("\x01")))
-    rows = ctx.rows(ctx.valid_profiles()).select("exchange", "fileName", F.concat(F.lit("\x01"), repaired).alias("message"))
-
-    def number(tag: int) -> Column:
-        return F.when(_tag(tag).rlike(r"^[0-9]{1,18}\z"), _tag(tag).cast("long"))
-
     session = ["exchange", "fileName", "senderCompID", "targetCompID", "sessionDate"]
     skips = (_tag(35) == "4") & (_tag(123) == "Y")
-    seen = (rows.select("exchange", "fileName", _tag(49).alias("senderCompID"), _tag(56).alias("targetCompID"),
-                        F.substring(_tag(52), 1, 8).alias("sessionDate"), number(34).alias("fromSeq"),
-                        F.when(skips, number(36) - 1).alias("skipped"), F.coalesce(_tag(43) == "Y", F.lit(False)).alias("resent"))
-            .dropna(subset=["senderCompID", "targetCompID", "sessionDate", "fromSeq"])
+    seen = (_session_rows(LandingContext.open(spark, folder))
+            .select(*session, F.col("seq").alias("fromSeq"), F.when(skips, _number(36) - 1).alias("skipped"),
+                    F.coalesce(_tag(43) == "Y", F.lit(False)).alias("resent"))
             .groupBy(*session, "fromSeq").agg(F.greatest("fromSeq", F.max("skipped")).alias("toSeq"), F.max("resent").alias("resent")))
     seen = checkpointed(seen)
     totals = seen.groupBy(*session).agg(F.min("fromSeq").alias("firstSeq"), F.max("fromSeq").alias("lastSeq"),
@@ -165,3 +172,25 @@ def session_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return totals.join(gaps, session, "left").select(
         *session, "firstSeq", "lastSeq", "resendCount", F.coalesce("missingCount", F.lit(0)).cast("long").alias("missingCount"),
         F.coalesce("gaps", none).alias("gaps"))
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message behind every session-level Reject, to see what a counterparty refused and why.
+
+    A reject names the number of a message that went the other way in the same session. It stays
+    without one where that message was not captured. Only the messages that rejects name are
+    checked against the dictionaries, for ``refusedReason``.
+    """
+    ctx = LandingContext.open(spark, folder)
+    rows = _session_rows(ctx)
+    rejects = checkpointed(rows.where((_tag(35) == "3") & _number(45).isNotNull()).select(
+        "exchange", "fileName", "sessionDate", F.col("senderCompID").alias("rejectedBy"), F.col("targetCompID").alias("sentBy"),
+        F.col("seq").alias("rejectSeqNum"), _number(45).alias("refSeqNum"), _tag(373).alias("rejectCode"), _tag(58).alias("rejectText")).distinct())
+    link = ["exchange", "fileName", "sessionDate", "rejectedBy", "sentBy", "refSeqNum"]
+    sent = rows.withColumnsRenamed({"senderCompID": "sentBy", "targetCompID": "rejectedBy", "seq": "refSeqNum"})
+    named = sent.join(broadcast_if_small(rejects.select(*link).distinct()), link, "left_semi")
+    refused = classify(named, ctx.plan(ctx.valid_profiles()), with_json=False).select(
+        *link, _tag(35).alias("refusedMsgType"), _tag(11).alias("refusedClOrdID"), F.col("reason").alias("refusedReason"))
+    return rejects.join(refused.distinct(), link, "left").select(
+        "exchange", "fileName", "sessionDate", "rejectedBy", "sentBy", "rejectSeqNum", "refSeqNum", "rejectCode", "rejectText",
+        "refusedMsgType", "refusedClOrdID", "refusedReason")
