@@ -178,7 +178,7 @@ class DecodePlan:
         names = files.join(dicts.fields().where(F.col("tag").isNotNull()), "dictPath")
         w = Window.partitionBy("dictKey", "tag").orderBy("rank", "ord")
         names = names.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-        self.names_long = checkpointed(names.select("dictKey", "tag", "name"))
+        self.names_long = checkpointed(names.select("dictKey", "tag", "name", "type"))
         name_maps = names.groupBy("dictKey").agg(
             F.map_from_entries(F.collect_list(F.struct("tag", "name"))).alias("names"))
         self.versions = checkpointed(versions.join(name_maps, "dictKey", "left").select(
@@ -199,7 +199,7 @@ class DecodePlan:
         rows = rows.withColumn("_r", F.row_number().over(wl)).where("_r = 1")
         rows = rows.join(self.names_long, ["dictKey", "tag"], "left")
         self.layout_long = checkpointed(rows.select("dictKey", "msgType", "tag", "section", "req", "groupPath",
-                                       "isCounter", "isDelimiter", "delim", "name", "sk"))
+                                       "isCounter", "isDelimiter", "delim", "name", "type", "sk"))
         entry = F.struct(
             F.coalesce("name", F.col("tag").cast("string")).alias("name"), F.col("req").alias("req"),
             F.col("groupPath").alias("gp"), F.col("isCounter").alias("ctr"),

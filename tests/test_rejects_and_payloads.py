@@ -4,10 +4,11 @@ import uuid
 
 from landing_folder import landing_folder, profile
 from pyspark.sql import functions as F
-from small_venue import message
+from small_venue import dictionaries, message, venue
 
 from fixledger.operators import sinks
 from fixledger.operators.payload import explode_payload
+from fixledger.plans.publishing import publish_message_tables, published_name
 from fixledger.plans.trading_reports import rejected_messages
 
 
@@ -39,3 +40,28 @@ def test_every_stored_value_is_listed(spark):
         (0, "B", "$.No[0].Subs[0].S", "S", "x"), (0, "B", "$.No[0].Subs[1].S", "S", "]"), (0, "B", "$.No[1].P", "P", ""),
         (1, None, "$.Text", "Text", "[{"), (3, None, "$.Text", "Text", "[{")])
     assert explode_payload(spark, table, "none").count() == 0
+
+
+def test_each_message_type_gets_its_table(spark):
+    xml = """<fix type="FIX" major="4" minor="4"><header><field name="MsgType" required="Y"/></header><messages>
+      <message name="Quote" msgtype="a" msgcat="app"><field name="Px" required="N"/><field name="At" required="N"/><field name="Live" required="N"/>
+        <group name="NoLegs" required="N"><field name="Qty" required="N"/><group name="NoSubs" required="N"><field name="Sub" required="N"/></group></group></message>
+      <message name="Other" msgtype="A" msgcat="app"><field name="Seq" required="N"/></message></messages><components/><fields>
+      <field number="35" name="MsgType" type="STRING"/><field number="1" name="Px" type="PRICE"/><field number="2" name="At" type="UTCTIMESTAMP"/>
+      <field number="3" name="Live" type="BOOLEAN"/><field number="4" name="NoLegs" type="NUMINGROUP"/><field number="5" name="Qty" type="QTY"/>
+      <field number="6" name="NoSubs" type="NUMINGROUP"/><field number="7" name="Sub" type="CHAR"/><field number="8" name="Seq" type="SEQNUM"/></fields></fix>"""
+    p = venue(f"t_{uuid.uuid4().hex[:8]}", transport_dict_path="/d/own.xml")
+    payloads = ['{"MsgType":"a","Px":"1.5","At":"20260302-10:00:00","Live":"N","NoLegs":[{"Qty":"2","NoSubs":[{"Sub":"x"}]},{"Qty":"many"}]}',
+                '{"MsgType":"a","Px":"high","Live":"maybe"}', '{"MsgType":"A","Seq":"12"}']
+    rows = [("m", text, "f.log", k, x) for x in ("ACORN", "BIRCH") for k, text in enumerate(payloads)]
+    batch = spark.createDataFrame(rows, "fixMessage string, jsonData string, fileName string, rowNumber int, exchange string")
+    sinks.write_messages(batch.withColumn("parsedAt", F.current_timestamp()), p.target_table)
+    known = dictionaries(spark, **{"/d/own.xml": xml})
+    for _ in range(2):
+        found = {tuple(r) for r in publish_message_tables(spark, p, known.plan_for([("/d/own.xml",)])).collect()}
+        assert found == {("ACORN", "a", name, kind, 2, n) for name, kind, n in (
+            ("MsgType", "string", 2), ("Px", "decimal(18,6)", 1), ("At", "timestamp", 1), ("Live", "boolean", 1), ("NoLegs", "array", 1))} | {
+            ("ACORN", "A", "MsgType", "string", 1, 1), ("ACORN", "A", "Seq", "bigint", 1, 1)}
+    quotes = spark.table(published_name(p.target_table, "a")).orderBy("rowNumber").collect()
+    assert [(leg.Qty, leg.NoSubs and [s.Sub for s in leg.NoSubs]) for leg in quotes[0].NoLegs] == [(2, ["x"]), (None, None)]
+    assert spark.table(published_name(p.target_table, "A")).first().Seq == 12

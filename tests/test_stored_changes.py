@@ -8,6 +8,7 @@ from small_venue import dictionaries, land, message, venue
 
 from fixledger.operators import changes, sinks
 from fixledger.plans import ingest
+from fixledger.plans.recovery import recover_split_messages
 from fixledger.plans.redelivery import replace_redelivered
 from fixledger.streaming.incremental import ingest_incremental, stored_rows
 
@@ -102,3 +103,25 @@ def test_a_stream_takes_files_that_land_with_old_times(spark, scratch_dir, tmp_p
         land(scratch_dir, f"/acorn/1/{name}.log", [message(name)], time)
         ingest_incremental(spark, p, known, scratch_dir, str(tmp_path)).awaitTermination()
     assert sorted(r.fileName for r in stored_rows(spark, p).collect()) == ["new.log", "old.log", "older.log"]
+
+
+def test_split_messages_are_joined_again(spark, scratch_dir):
+    p, known = venue(f"t_{uuid.uuid4().hex[:8]}"), dictionaries(spark)
+    feed, cut = message("two\nlines\n\nand more"), message("cut é here")
+    one, two = cut[:3], cut[3:]  # within the version
+    lines = ["junk", *feed.split("\n"), "junk", message("fine"), one, "", two, "", cut[:-9], message("fine"), cut[-9:], message("x").replace("58=x", "58=y")]
+    for path in ("/acorn/1/a.log", "/acorn/2/a.log"):
+        land(scratch_dir, path, lines)
+    land(scratch_dir, "/acorn/1/b.log", [feed.split("\n")[0], "and nothing else"])
+    ingest.ingest_exchange(spark, p, known, scratch_dir)
+
+    def stored(table):
+        return sorted(tuple(r) for r in spark.table(table).select("fileName", "rowNumber", "fixMessage").collect())
+
+    found = sorted(map(tuple, recover_split_messages(spark, p, known, scratch_dir).collect()))
+    assert found == [("ACORN", f"/acorn/{k}/a.log", first, last, "B", text) for k in (1, 2) for first, last, text in ((2, 5, feed), (8, 10, cut))]
+    good = sorted([("a.log", 2, feed), ("a.log", 7, message("fine")), ("a.log", 8, cut), ("a.log", 13, message("fine"))] * 2)
+    bad = sorted([("a.log", k, lines[k - 1]) for k in (1, 6, 11, 12, 14, 15)] * 2 + [("b.log", 1, feed.split("\n")[0]), ("b.log", 2, "and nothing else")])
+    for _ in range(2):
+        assert stored(p.target_table) == good and stored(p.quarantine_table) == bad
+        assert recover_split_messages(spark, p, known, scratch_dir).count() == 0
