@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +22,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def shared_scratch(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    The checkpoint directory (``spark.checkpoint.dir``) must be set on the session; it
-    is the one location every executor can read and write.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for scratch data")
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
 

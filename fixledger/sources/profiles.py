@@ -137,17 +137,3 @@ def load_profiles(profiles: DataFrame) -> list[Profile]:
     """All profiles as driver-side settings. The profile table is small and fixed."""
     rows = profiles.select(*PROFILE_COLUMNS).orderBy("profile_id").collect()
     return [profile_from_settings(r.asDict()) for r in rows]
-
-
-def load_profile(profiles: DataFrame, profile_id: int) -> Profile:
-    rows = profiles.where(F.col("profile_id") == profile_id).select(*PROFILE_COLUMNS).collect()
-    if not rows:
-        raise KeyError(f"no profile {profile_id}")
-    return profile_from_settings(rows[0].asDict())
-
-
-def profile_by_exchange(profiles: DataFrame, exchange: str) -> Profile:
-    for p in load_profiles(profiles):
-        if p.exchange == exchange.strip().upper():
-            return p
-    raise KeyError(f"no profile for exchange {exchange}")

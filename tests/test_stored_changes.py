@@ -1,5 +1,6 @@
 """Rewrites of stored tables, stopped at every step, and the jobs that build on them. All messages are made up."""
 
+import json
 import uuid
 
 import pytest
@@ -125,3 +126,22 @@ def test_split_messages_are_joined_again(spark, scratch_dir):
     for _ in range(2):
         assert stored(p.target_table) == good and stored(p.quarantine_table) == bad
         assert recover_split_messages(spark, p, known, scratch_dir).count() == 0
+
+
+def test_a_config_adds_to_or_replaces_what_is_stored(spark, scratch_dir):
+    space, known = f"t_{uuid.uuid4().hex[:8]}", dictionaries(spark)
+    land(scratch_dir, "/acorn/1/a.log", [message("one"), "junk", message("two")])
+    land(scratch_dir, "/acorn/1/b.log", [message("three")])
+    document = {
+        "exchange": {"name": "acorn"}, "fix_protocol": {"transport_dictionary_path": "/d/news.xml"}, "source": {"path": "/acorn/*/", "format": "text"},
+        "target": {"schema": space, "table": "messages", "quarantine_table": "quarantine", "partition_columns": ["fileName"]}}
+    for mode, times in ((None, 1), ("append", 2), ("overwrite", 1)):
+        document["target"]["write_mode"] = mode
+        summary = ingest.ingest_from_config(spark, json.dumps(document), known, scratch_dir).first()
+        assert tuple(summary) == ("ACORN", 4, 3, 1, 75.0)
+        stored = sorted(tuple(r)[1:] for r in sinks.read_exchange(spark, f"{space}.messages", " acorn ").select("exchange", "fileName", "rowNumber").collect())
+        assert stored == sorted([("a.log", 1), ("a.log", 3), ("b.log", 1)] * times) and spark.table(f"{space}.quarantine").count() == times
+    assert [c.name for c in spark.catalog.listColumns(f"{space}.messages") if c.isPartition] == ["fileName"]
+    ingest.ingest_exchange(spark, ingest.profile_from_config(json.dumps(document)), known, scratch_dir, merge=True)
+    assert (spark.table(f"{space}.messages").count(), spark.table(f"{space}.quarantine").count()) == (3, 1)
+    assert sinks.read_exchange(spark, f"{space}.messages", "birch").count() == 0
