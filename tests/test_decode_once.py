@@ -1,9 +1,13 @@
 """Messages are decoded once, whatever is asked of the outcome. All messages are made up for these tests."""
 
+import json
+
 from pyspark.sql import functions as F
 from small_venue import dictionaries, message
 
+from fixledger.functions.messages import Field, Layout, decode_message
 from fixledger.operators.decode import classify, decoded_rows
+from fixledger.sources.lines import csv_field
 
 
 def _classified(spark, texts, **wanted):
@@ -25,3 +29,22 @@ def test_fields_of_messages_that_can_be_cut(spark):
     assert [r.reason for r in found] == [None, "UNKNOWN_TAG", "TRUNCATED"]
     assert found[0]._tags == [8, 9, 35, 58, 453, 448, 10] and found[0]._paths == [[], [], [], [], [], [1], []]
     assert found[1]._unknown == [9999] and found[1]._values[3:5] == ["b", "z"] and found[2]._tags is None
+
+
+def test_each_csv_record_is_parsed_once(spark):
+    lines = spark.createDataFrame([('a,b,"x ""y"""', 2), ("a,b", 2), ('a,b,""', 2), ("a,b,c", 0)], "value string, place int")
+    read = lines.select(csv_field(F.col("value"), F.col("place"), 2).alias("field"))
+    assert [r.field for r in read.collect()] == ['x "y"', None, "", "a"]
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def test_a_repeated_order_of_tags_is_checked_once(monkeypatch):
+    layout = Layout("Heartbeat", {"8": "BeginString", "9": "BodyLength", "35": "MsgType", "58": "Text%", "10": "CheckSum"},
+                    {t: Field() for t in ("8", "9", "35", "58", "10")}, frozenset({"58"}))
+    checked, check = [], Layout._shape
+    monkeypatch.setattr(Layout, "_shape", lambda self, *a: checked.append(a) or check(self, *a))
+    # Messages made up for the test.
+    texts = [decode_message(f"8=FIX.4.4\x019=0\x0135=0\x0158={text}\x0110=000\x01", "UTF-8", "FIX.4.4", {"0": layout},
+                            body_length=False, checksum=False).jsonData for text in ("a", "%s", 'b="c"')]
+    assert [json.loads(t)["Text%"] for t in texts] == ["a", "%s", 'b="c"']
+    assert len(checked) == 1
