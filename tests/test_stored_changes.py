@@ -1,6 +1,7 @@
 """Rewrites of stored tables, stopped at every step, and the jobs that build on them. All messages are made up."""
 
 import json
+import threading
 import uuid
 
 import pytest
@@ -145,3 +146,20 @@ def test_a_config_adds_to_or_replaces_what_is_stored(spark, scratch_dir):
     ingest.ingest_exchange(spark, ingest.profile_from_config(json.dumps(document)), known, scratch_dir, merge=True)
     assert (spark.table(f"{space}.messages").count(), spark.table(f"{space}.quarantine").count()) == (3, 1)
     assert sinks.read_exchange(spark, f"{space}.messages", "birch").count() == 0
+
+
+def test_venues_are_recovered_at_the_same_time(spark, scratch_dir):
+    space, known, feed = f"t_{uuid.uuid4().hex[:8]}", dictionaries(spark), message("two\nlines")
+    venues = [venue(space, name, target_table=f"{space}.{name}", quarantine_table=f"{space}.{name}_bad") for name in ("ACORN", "BIRCH")]
+    for p in venues:
+        land(scratch_dir, f"/{p.exchange.lower()}/1/a.log", ["junk", *feed.split("\n")])
+    ingest.ingest_all(spark, venues, known, scratch_dir)
+    together = threading.Barrier(2, timeout=120)
+
+    def recover(p):
+        together.wait()
+        return recover_split_messages(spark, p, known, scratch_dir, plan=known.plan_for([p.dictionary_paths])).collect()
+
+    assert [[tuple(r) for r in found] for found in ingest.for_venues(spark, venues, recover)] == [
+        [(p.exchange, f"/{p.exchange.lower()}/1/a.log", 2, 3, "B", feed)] for p in venues]
+    assert [spark.table(t).count() for p in venues for t in (p.target_table, p.quarantine_table)] == [1, 1, 1, 1]
